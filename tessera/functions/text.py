@@ -6,7 +6,7 @@ inside the JVM and whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,23 +37,61 @@ def norm_name(c: Column | str) -> Column:
     return F.upper(F.rtrim(_col(c)))
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Referencing a lambda variable many times costs nothing, whereas
+    referencing a column expression many times copies it into the plan and
+    the generated code each time.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def scientific_to_plain(s: Column) -> Column:
     """Rewrite Java ``%.Ne`` text such as ``-1.2300e-04`` as a plain decimal.
 
     Trailing zeros of the mantissa are dropped, so the result is the
     shortest plain spelling of the same decimal.
     """
-    sign = F.regexp_extract(s, _SCI, 1)
-    digits = F.regexp_replace(
-        F.concat(F.regexp_extract(s, _SCI, 2), F.regexp_extract(s, _SCI, 3)), "0+$", ""
-    )
-    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    exp = F.regexp_extract(s, _SCI, 4).cast("int")
-    n = F.length(digits)
-    whole = F.concat(digits, F.repeat(F.lit("0"), F.greatest(exp - n + 1, F.lit(0))))
-    mid = F.concat(F.substr(digits, F.lit(1), exp + 1), F.lit("."), F.substr(digits, exp + 2, n))
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), F.greatest(-exp - 1, F.lit(0))), digits)
-    return F.concat(sign, F.when(exp >= n - 1, whole).when(exp >= 0, mid).otherwise(small))
+
+    def parts(t: Column) -> Column:
+        digits = F.regexp_replace(
+            F.concat(F.regexp_extract(t, _SCI, 2), F.regexp_extract(t, _SCI, 3)), "0+$", ""
+        )
+        return F.struct(
+            F.regexp_extract(t, _SCI, 1).alias("sign"),
+            F.when(digits == "", F.lit("0")).otherwise(digits).alias("digits"),
+            F.regexp_extract(t, _SCI, 4).cast("int").alias("exp"),
+        )
+
+    def body(p: Column) -> Column:
+        digits, exp = p["digits"], p["exp"]
+        n = F.length(digits)
+        whole = F.concat(digits, F.repeat(F.lit("0"), F.greatest(exp - n + 1, F.lit(0))))
+        mid = F.concat(F.substr(digits, F.lit(1), exp + 1), F.lit("."), F.substr(digits, exp + 2, n))
+        small = F.concat(F.lit("0."), F.repeat(F.lit("0"), F.greatest(-exp - 1, F.lit(0))), digits)
+        return F.concat(p["sign"], F.when(exp >= n - 1, whole).when(exp >= 0, mid).otherwise(small))
+
+    return _let(s, lambda t: _let(parts(t), body))
+
+
+def _shortest_scientific(x: Column) -> Column:
+    # Any decimal of at most 15 significant digits survives a round trip
+    # through a double, so the first of 15, 16 and 17 digits that reads back
+    # exactly, with trailing zeros dropped, is the shortest spelling.
+    def reads_back(fmt: str, otherwise):
+        return lambda v: _let(
+            F.format_string(fmt, v),
+            lambda s: F.when(s.cast("double") == v, s).otherwise(otherwise(v)),
+        )
+
+    def seventeen(v: Column) -> Column:
+        return F.format_string("%.16e", v)
+
+    def sixteen(v: Column) -> Column:
+        return _let(v, reads_back("%.15e", seventeen))
+
+    return _let(x, reads_back("%.14e", sixteen))
 
 
 def number_text(c: Column | str) -> Column:
@@ -62,36 +100,80 @@ def number_text(c: Column | str) -> Column:
     Integral values print as whole numbers without a decimal point (2.0 is
     ``2``); other values print as the shortest decimal that reads back to
     the same double, never with an exponent (0.000123, 123456789.5). Null
-    stays null.
+    stays null. A column given by name is built from one SQL expression,
+    which keeps plans of wide tables cheap to analyse.
     """
-    x = _col(c).cast("double")
+    if isinstance(c, str):
+        return number_text_sql(quote_ident(c))
+    x = c.cast("double")
     integral = (x == F.floor(x)) & (F.abs(x) < F.lit(_LONG_LIMIT))
-    # Any decimal of at most 15 significant digits survives a round trip
-    # through a double, so the first of 15, 16 and 17 digits that reads back
-    # exactly, with trailing zeros dropped, is the shortest spelling.
-    c15, c16, c17 = (F.format_string(f"%.{k}e", x) for k in (14, 15, 16))
-    sci = (
-        F.when(c15.cast("double") == x, c15)
-        .when(c16.cast("double") == x, c16)
-        .otherwise(c17)
-    )
     special = F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(integral, x.cast("long").cast("string"))
         .when(special, x.cast("string"))
-        .otherwise(scientific_to_plain(sci))
+        .otherwise(scientific_to_plain(_shortest_scientific(x)))
+    )
+
+
+def quote_ident(name: str) -> str:
+    """A column name as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+_SCI_SQL = "'^(-?)([0-9])[.]?([0-9]*)e([+-][0-9]+)$'"
+
+_NUMBER_TEXT_SQL = """CASE
+  WHEN {x} IS NULL THEN CAST(NULL AS STRING)
+  WHEN {x} = floor({x}) AND abs({x}) < 9.2e18 THEN CAST(CAST({x} AS BIGINT) AS STRING)
+  WHEN isnan({x}) OR abs({x}) = CAST('Infinity' AS DOUBLE) THEN CAST({x} AS STRING)
+  ELSE element_at(transform(array({x}), v -> element_at(transform(array(
+    CASE WHEN CAST(format_string('%.14e', v) AS DOUBLE) = v THEN format_string('%.14e', v)
+         WHEN CAST(format_string('%.15e', v) AS DOUBLE) = v THEN format_string('%.15e', v)
+         ELSE format_string('%.16e', v) END), s -> element_at(transform(array(named_struct(
+      'sign', regexp_extract(s, {p}, 1),
+      'digits', coalesce(nullif(regexp_replace(
+          concat(regexp_extract(s, {p}, 2), regexp_extract(s, {p}, 3)), '0+$', ''), ''), '0'),
+      'exp', CAST(regexp_extract(s, {p}, 4) AS INT))), q -> concat(q.sign, CASE
+        WHEN q.exp >= length(q.digits) - 1 THEN concat(q.digits, repeat('0', q.exp - length(q.digits) + 1))
+        WHEN q.exp >= 0 THEN concat(substr(q.digits, 1, q.exp + 1), '.', substr(q.digits, q.exp + 2))
+        ELSE concat('0.', repeat('0', -q.exp - 1), q.digits) END)), 1)), 1)), 1)
+END"""
+
+
+def number_text_sql(sql: str) -> Column:
+    """:func:`number_text` of a SQL expression (a quoted column, ``num['X']``, ...)."""
+    x = f"CAST({sql} AS DOUBLE)"
+    return F.expr(_NUMBER_TEXT_SQL.format(x=x, p=_SCI_SQL))
+
+
+def _is_fractional(dtype: T.DataType) -> bool:
+    return isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType))
+
+
+def code_texts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace ``columns`` of ``df`` by their code text, as :func:`code_text` does.
+
+    One projection; each conversion is a single SQL expression whose rare
+    non-integral branch binds intermediate values once, which keeps the
+    generated code of wide tables small enough for the JIT to compile.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    wanted = set(c for c in columns if c in types)
+    return df.select(
+        *[code_text(c, types[c]).alias(c) if c in wanted else F.col(quote_ident(c)) for c in df.columns]
     )
 
 
 def code_text(c: Column | str, dtype: T.DataType) -> Column:
     """The code a cell stands for, as text: strings as they are, numbers by :func:`number_text`."""
+    name = c if isinstance(c, str) else None
     c = _col(c)
     if isinstance(dtype, T.StringType):
         return c
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)):
         return c.cast("string")
-    return number_text(c)
+    return number_text(name if name is not None else c)
 
 
 def strip_crlf(c: Column | str) -> Column:

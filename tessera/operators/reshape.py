@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import MISSING_CODE, code_text, norm_name
+from tessera.functions.text import MISSING_CODE, code_texts, norm_name
 from tessera.operators.translate import ROW_ID, TranslationPlan, codebook_slice
 
 # A codebook slice with at most this many codes is broadcast to the join; the
@@ -30,9 +30,8 @@ def unpivot_responses(df: DataFrame, categorical: list[str], key: str | None) ->
 
     ``Response`` is the code as text (2.0 reads ``2``). NULL cells give no row.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
     ids = _ids(key)
-    wide = df.select(*ids, *[code_text(F.col(c), types[c]).alias(c) for c in categorical])
+    wide = code_texts(df.select(*ids, *categorical), categorical)
     return wide.unpivot(ids, categorical, "Variable", "Response").where(
         F.col("Response").isNotNull()
     )

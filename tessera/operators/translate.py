@@ -24,7 +24,7 @@ from tessera.functions.text import (
     KEY_PRIORITY,
     MISSING_CODE,
     RANGE_LABEL,
-    code_text,
+    code_texts,
     norm_name,
 )
 
@@ -167,16 +167,19 @@ def apply_translation(df: DataFrame, plan: TranslationPlan) -> DataFrame:
 
         return translate_long_form_plan(df, plan)
     types = dict((f.name, f.dataType) for f in df.schema.fields)
+    # Code texts are computed in their own projection, so the label lookup
+    # and its fallback read one value instead of repeating the conversion.
+    texts = code_texts(df.select(ROW_ID, plan.key, *plan.categorical, *plan.numeric), plan.categorical)
     out = [F.col(ROW_ID), F.col(plan.key)]
     for c in plan.categorical:
-        text = code_text(F.col(c), types[c])
+        text = F.col(c)
         codes = plan.codes.get(c)
         if codes:
             lookup = F.rtrim(text) if isinstance(types[c], T.StringType) else text
             text = F.coalesce(F.try_element_at(_label_map(codes), lookup), text)
         out.append(text.alias(c))
     out += [F.col(c) for c in plan.numeric]
-    return df.select(*out)
+    return texts.select(*out)
 
 
 def translate_table(

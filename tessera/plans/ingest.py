@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import number_text
+from tessera.functions.text import number_text_sql
 from tessera.operators.clean import add_cycle, conform_schema, strip_line_breaks
 from tessera.operators.manifest import build_exclusions, canonical_name, filter_manifest, load_errors
 from tessera.operators.translate import ROW_ID, detect_key
@@ -130,7 +130,8 @@ def project_table(store: DataFrame, shape: TableShape, manifest: DataFrame | Non
     cols = []
     for v in shape.variables:
         num, txt = F.col("num")[v], F.col("txt")[v]
-        e = F.coalesce(txt, number_text(num)) if v in shape.text else num
+        key = v.replace("\\", "\\\\").replace("'", "\\'")
+        e = F.coalesce(txt, number_text_sql(f"num['{key}']")) if v in shape.text else num
         cols.append(e.alias(v))
     df = conform_schema(strip_line_breaks(rows.select("DataURL", *cols)))
     if manifest is not None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.text import code_text
+from tessera.functions.text import code_texts, quote_ident
 
 
 def scan_tsv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = False) -> DataFrame:
@@ -49,8 +49,9 @@ def tsv_lines(df: DataFrame) -> DataFrame:
     """
     fields = []
     bad = None
+    texts = code_texts(df, df.columns)
     for f in df.schema.fields:
-        t = code_text(F.col(f.name), f.dataType)
+        t = texts[quote_ident(f.name)]
         if isinstance(f.dataType, T.StringType):
             hit = F.col(f.name).rlike("[\t\r\n]")
             bad = hit if bad is None else (bad | hit)
@@ -61,7 +62,7 @@ def tsv_lines(df: DataFrame) -> DataFrame:
             F.coalesce(bad, F.lit(False)),
             F.raise_error(F.lit("value holds a tab, CR or LF and cannot be written as TSV")),
         ).otherwise(line)
-    return df.select(line.cast("string").alias("line"))
+    return texts.select(line.cast("string").alias("line"))
 
 
 def sink_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
