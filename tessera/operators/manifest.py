@@ -93,3 +93,35 @@ def load_errors(manifest: DataFrame, exclusions: DataFrame, fetches: DataFrame)
             F.lit("error").alias("Error"),
         )
     )
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests.
+
+FILTER_MANIFEST_SQL = """
+SELECT m.* FROM manifest m
+WHERE NOT EXISTS (
+  SELECT 1 FROM excluded_tables e
+  WHERE e.TableName IS NOT NULL AND regexp_matches(m."Table", e.TableName))
+"""
+
+FILTER_MANIFEST_INVERTED_SQL = """
+SELECT m.* FROM manifest m
+WHERE EXISTS (
+  SELECT 1 FROM excluded_tables e
+  WHERE e.TableName IS NOT NULL AND regexp_matches(m."Table", e.TableName))
+"""
+
+CANONICAL_TABLE_NAMES_SQL = """
+SELECT upper(substr("Table", 1, 128)) AS TableName,
+       max(substr("Table", 1, 128)) AS representative,
+       CAST(count(DISTINCT substr("Table", 1, 128)) AS INTEGER) AS spellings,
+       CAST(count(DISTINCT DataURL) AS INTEGER) AS files,
+       count(*) AS manifest_rows
+FROM manifest GROUP BY 1
+"""
+
+BUILD_EXCLUSIONS_SQL = """
+SELECT TableName, Reason FROM excluded_tables WHERE Reason <> 'Limited Access'
+UNION ALL
+SELECT TableName, 'Limited Access' AS Reason FROM excluded_tables WHERE Reason = 'Limited Access'
+"""

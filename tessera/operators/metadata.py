@@ -199,3 +199,57 @@ def load_ontology_mappings(mappings: DataFrame) -> DataFrame:
             for c in mappings.columns
         ]
     )
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests.
+
+CODEBOOK_CONFLICTS_SQL = """
+SELECT upper(rtrim(TableName)) AS TableName, upper(rtrim(Variable)) AS Variable,
+       rtrim(CodeOrValue) AS CodeOrValue,
+       CAST(count(DISTINCT ValueDescription) AS INTEGER) AS labels,
+       max(ValueDescription) AS chosen
+FROM codebook WHERE ValueDescription <> 'Range of Values'
+GROUP BY 1, 2, 3 HAVING count(DISTINCT ValueDescription) >= 2
+"""
+
+TERM_VARIABLE_INDEX_SQL = """
+SELECT MappedTermCURIE, Ontology, max(MappedTermLabel) AS label,
+       count(DISTINCT upper(rtrim("Table")) || chr(1) || upper(rtrim(Variable))) AS variables,
+       count(DISTINCT upper(rtrim("Table"))) AS tables,
+       max(TRY_CAST(MappingScore AS DOUBLE)) AS best_score
+FROM term_mappings GROUP BY 1, 2
+"""
+
+STRIP_QUOTES_SQL = """
+SELECT replace(Variable, '"', '') AS Variable, replace("Table", '"', '') AS "Table",
+       replace(SASLabel, '"', '') AS SASLabel, replace(EnglishText, '"', '') AS EnglishText,
+       replace(UseConstraints, '"', '') AS UseConstraints, replace(Target, '"', '') AS Target,
+       replace(Tags, '"', '') AS Tags, replace(ProcessedText, '"', '') AS ProcessedText,
+       replace(VariableID, '"', '') AS VariableID, replace(IsPhenotype, '"', '') AS IsPhenotype,
+       replace(OntologyMapped, '"', '') AS OntologyMapped
+FROM variable_descriptions
+"""
+
+OVERRIDE_LABELS_SQL = """
+SELECT Variable, "Table",
+       CASE WHEN Variable = 'SEQN' THEN 'Respondent sequence number' ELSE SASLabel END AS SASLabel,
+       CASE WHEN Variable = 'SEQN' THEN 'Respondent sequence number' ELSE EnglishText END AS EnglishText,
+       UseConstraints, Target, Tags, ProcessedText, VariableID, IsPhenotype, OntologyMapped
+FROM variable_descriptions
+"""
+
+LOAD_ONTOLOGY_MAPPINGS_SQL = """
+SELECT Variable, "Table" AS TableName, SourceTermID, SourceTerm, MappedTermLabel, MappedTermCURIE,
+       MappedTermIRI, MappingScore, Tags, Ontology
+FROM term_mappings
+"""
+
+DESCRIBE_TABLES_SQL = """
+SELECT DISTINCT replace(t.TableName, '"', '') AS Description, l.name AS TableName,
+       t.BeginYear, t.EndYear, replace(t.DataGroup, '"', '') AS DataGroup,
+       replace(t.UseConstraints, '"', '') AS UseConstraints, replace(t.DocFile, '"', '') AS DocFile,
+       replace(t.DataFile, '"', '') AS DataFile, replace(t.DatePublished, '"', '') AS DatePublished
+FROM table_descriptions t
+JOIN (VALUES ('DEMO'), ('DIQ'), ('LABPNL'), ('DRXIFF'), ('DRXFCD')) AS l(name)
+  ON upper(rtrim(replace(t."Table", '"', ''))) = l.name
+"""

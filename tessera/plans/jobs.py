@@ -522,3 +522,23 @@ def sink_tsv(spark: SparkSession, source_dir: str) -> DataFrame:
     path = wh.path("_export", "dietary_foods.tsv")
     tsv.sink_tsv(_raw(spark, source_dir, "DRXIFF"), path)
     return tsv.read_lines(spark, path)
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests.
+
+DECODED_LABEL_COUNTS_SQL = """
+WITH labels AS (
+  SELECT upper(rtrim(Variable)) AS v, rtrim(CodeOrValue) AS code, max(ValueDescription) AS label
+  FROM codebook
+  WHERE upper(rtrim(TableName)) = 'DEMO' AND ValueDescription <> 'Range of Values'
+    AND rtrim(CodeOrValue) <> '.'
+  GROUP BY 1, 2),
+codes AS (
+  SELECT CAST(CAST(RIAGENDR AS BIGINT) AS VARCHAR) AS g, CAST(CAST(RIDRETH1 AS BIGINT) AS VARCHAR) AS r
+  FROM demographics)
+SELECT coalesce(lg.label, c.g) AS RIAGENDR, coalesce(lr.label, c.r) AS RIDRETH1, count(*) AS rows
+FROM codes c
+LEFT JOIN labels lg ON lg.v = 'RIAGENDR' AND lg.code = c.g
+LEFT JOIN labels lr ON lr.v = 'RIDRETH1' AND lr.code = c.r
+GROUP BY 1, 2
+"""
