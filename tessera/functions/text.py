@@ -77,8 +77,8 @@ def scientific_to_plain(s: Column) -> Column:
 
 def _shortest_scientific(x: Column) -> Column:
     # Any decimal of at most 15 significant digits survives a round trip
-    # through a double, so the first of 15, 16 and 17 digits that reads back
-    # exactly, with trailing zeros dropped, is the shortest spelling.
+    # through a normal double, so the first of 15, 16 and 17 digits that reads
+    # back exactly, with trailing zeros dropped, is the shortest spelling.
     def reads_back(fmt: str, otherwise):
         return lambda v: _let(
             F.format_string(fmt, v),
@@ -91,7 +91,19 @@ def _shortest_scientific(x: Column) -> Column:
     def sixteen(v: Column) -> Column:
         return _let(v, reads_back("%.15e", seventeen))
 
-    return _let(x, reads_back("%.14e", sixteen))
+    def subnormal(v: Column) -> Column:
+        out = F.format_string("%.16e", v)
+        for k in range(15, -1, -1):
+            f = F.format_string(f"%.{k}e", v)
+            out = F.when(f.cast("double") == v, f).otherwise(out)
+        return out
+
+    def normal_or_not(v: Column) -> Column:
+        return F.when(F.abs(v) < F.lit(2.2250738585072014e-308), subnormal(v)).otherwise(
+            _let(v, reads_back("%.14e", sixteen))
+        )
+
+    return _let(x, normal_or_not)
 
 
 def number_text(c: Column | str) -> Column:
@@ -128,7 +140,8 @@ _NUMBER_TEXT_SQL = """CASE
   WHEN {x} = floor({x}) AND abs({x}) < 9.2e18 THEN CAST(CAST({x} AS BIGINT) AS STRING)
   WHEN isnan({x}) OR abs({x}) = CAST('Infinity' AS DOUBLE) THEN CAST({x} AS STRING)
   ELSE element_at(transform(array({x}), v -> element_at(transform(array(
-    CASE WHEN CAST(format_string('%.14e', v) AS DOUBLE) = v THEN format_string('%.14e', v)
+    CASE WHEN abs(v) < 2.2250738585072014E-308 THEN {subnormal}
+         WHEN CAST(format_string('%.14e', v) AS DOUBLE) = v THEN format_string('%.14e', v)
          WHEN CAST(format_string('%.15e', v) AS DOUBLE) = v THEN format_string('%.15e', v)
          ELSE format_string('%.16e', v) END), s -> element_at(transform(array(named_struct(
       'sign', regexp_extract(s, {p}, 1),
@@ -141,10 +154,21 @@ _NUMBER_TEXT_SQL = """CASE
 END"""
 
 
+# Subnormal doubles carry fewer significant bits, so their shortest
+# spelling is searched digit by digit.
+_SUBNORMAL_SQL = (
+    "CASE "
+    + " ".join(
+        f"WHEN CAST(format_string('%.{k}e', v) AS DOUBLE) = v THEN format_string('%.{k}e', v)" for k in range(16)
+    )
+    + " ELSE format_string('%.16e', v) END"
+)
+
+
 def number_text_sql(sql: str) -> Column:
     """:func:`number_text` of a SQL expression (a quoted column, ``num['X']``, ...)."""
     x = f"CAST({sql} AS DOUBLE)"
-    return F.expr(_NUMBER_TEXT_SQL.format(x=x, p=_SCI_SQL))
+    return F.expr(_NUMBER_TEXT_SQL.format(x=x, p=_SCI_SQL, subnormal=_SUBNORMAL_SQL))
 
 
 def _is_fractional(dtype: T.DataType) -> bool:
