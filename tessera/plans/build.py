@@ -15,6 +15,7 @@ from tessera.operators.metadata import (
 from tessera.operators.profile import catalog_snapshot, row_counts
 from tessera.plans.ingest import ingest_survey_files
 from tessera.plans.translation import raw_tables, stage_raw, translate_all, translated_tables
+from tessera.plans.concurrent import run_each
 from tessera.warehouse import Warehouse
 
 # Column contract of the metadata and ontology tables.
@@ -62,17 +63,12 @@ def load_metadata(
     """
     inv = inventory_of(spark, raw)
     loaded = inv.select("TableName").distinct()
-    out = {
-        "VariableCodebook": wh.write(codebook, "Metadata", "VariableCodebook"),
-        "QuestionnaireDescriptions": wh.write(
-            describe_tables(table_descriptions, loaded), "Metadata", "QuestionnaireDescriptions"
-        ),
-        "QuestionnaireVariables": wh.write(
-            override_variable_labels(enrich_variables(inv, variable_descriptions)),
-            "Metadata",
-            "QuestionnaireVariables",
-        ),
+    frames = {
+        "VariableCodebook": codebook,
+        "QuestionnaireDescriptions": describe_tables(table_descriptions, loaded),
+        "QuestionnaireVariables": override_variable_labels(enrich_variables(inv, variable_descriptions)),
     }
+    out = dict(run_each(lambda kv: (kv[0], wh.write(kv[1], "Metadata", kv[0])), list(frames.items())))
     return row_counts(out).select(F.col("TableName").alias("table"), "rows")
 
 

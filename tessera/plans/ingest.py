@@ -31,6 +31,7 @@ from tessera.operators.manifest import build_exclusions, canonical_name, filter_
 from tessera.operators.translate import ROW_ID, detect_key
 from tessera.sources.fetches import latest_complete_fetches, latest_file_versions
 from tessera.sources.xpt import decode_to_maps
+from tessera.plans.concurrent import run_each
 from tessera.warehouse import Warehouse
 
 STORE_LAYER = "_files"
@@ -214,14 +215,14 @@ def write_raw_tables(
         r["TableName"]: r["n"]
         for r in store.where(F.col("record") > 0).groupBy("TableName").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    report = []
-    for t in tables:
-        shape = shapes.get(t)
-        n = counts.get(t, 0)
-        if shape is None or n == 0:
-            continue
+    todo = [t for t in tables if t in shapes and counts.get(t, 0) > 0]
+
+    def one(t: str) -> tuple:
+        shape = shapes[t]
         wh.write(project_table(store, shape, manifest), "Raw", t)
-        report.append((t, shape.files, int(n), len(shape.variables)))
+        return (t, shape.files, int(counts[t]), len(shape.variables))
+
+    report = run_each(one, todo)
     return spark.createDataFrame(report, "TableName string, files_read int, rows long, columns int")
 
 

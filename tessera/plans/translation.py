@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.translate import apply_translation, plan_translation
+from tessera.plans.concurrent import run_each
 from tessera.warehouse import Warehouse
 
 REPORT_SCHEMA = "TableName string, rows long, categorical int, numeric int, copied boolean"
@@ -17,18 +18,20 @@ def translate_into(
     """Translate ``names`` (in name order) and write each as ``Translated.<name>``.
 
     Each write replaces any earlier translated table of that name; raw
-    tables are only read. Returns report rows.
+    tables are only read. Independent tables are translated side by side.
+    Returns report rows in name order.
     """
-    report = []
-    for t in sorted(names):
+
+    def one(t: str) -> tuple:
         df = raw[t]
         plan = plan_translation(df, codebook, t)
         out = wh.write(apply_translation(df, plan), "Translated", t)
         rows = out.count()
         numeric = len(plan.numeric) if not plan.copied else _numeric_when_copied(df, plan)
         categorical = 0 if plan.copied else len(plan.categorical)
-        report.append((t, int(rows), categorical, numeric, plan.copied))
-    return report
+        return (t, int(rows), categorical, numeric, plan.copied)
+
+    return run_each(one, sorted(names))
 
 
 def _numeric_when_copied(df: DataFrame, plan) -> int:
@@ -66,9 +69,10 @@ def raw_tables(wh: Warehouse) -> dict[str, DataFrame]:
 
 def stage_raw(wh: Warehouse, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Store landed survey tables in the raw layer with a ``RowId`` assigned once."""
-    out = {}
-    for t, df in tables.items():
+    def one(item):
+        t, df = item
         if "RowId" not in df.columns:
             df = df.withColumn("RowId", F.monotonically_increasing_id())
-        out[t] = wh.write(df, "Raw", t)
-    return out
+        return t, wh.write(df, "Raw", t)
+
+    return dict(run_each(one, list(tables.items())))
