@@ -135,40 +135,43 @@ def quote_ident(name: str) -> str:
 
 _SCI_SQL = "'^(-?)([0-9])[.]?([0-9]*)e([+-][0-9]+)$'"
 
+# Non-integral values first try their decimal spelling through a DECIMAL cast.
+# It is accepted when it reads back exactly and has at most 15 significant
+# digits: distinct decimals of 15 digits or fewer never share a double, so
+# that spelling is then the shortest. Anything else searches the digit count
+# (1 to 17) for the first spelling that reads back, and writes it plainly.
+_FAST_SQL = (
+    "regexp_replace(CAST(CAST({x} AS DECIMAL(38, 18)) AS STRING), '[.]?0+$', '')"
+)
+
 _NUMBER_TEXT_SQL = """CASE
   WHEN {x} IS NULL THEN CAST(NULL AS STRING)
   WHEN {x} = floor({x}) AND abs({x}) < 9.2e18 THEN CAST(CAST({x} AS BIGINT) AS STRING)
   WHEN isnan({x}) OR abs({x}) = CAST('Infinity' AS DOUBLE) THEN CAST({x} AS STRING)
-  ELSE element_at(transform(array({x}), v -> element_at(transform(array(
-    CASE WHEN abs(v) < 2.2250738585072014E-308 THEN {subnormal}
-         WHEN CAST(format_string('%.14e', v) AS DOUBLE) = v THEN format_string('%.14e', v)
-         WHEN CAST(format_string('%.15e', v) AS DOUBLE) = v THEN format_string('%.15e', v)
-         ELSE format_string('%.16e', v) END), s -> element_at(transform(array(named_struct(
+  WHEN abs({x}) >= 1e-6 AND abs({x}) < 1e15 AND CAST({fast} AS DOUBLE) = {x}
+       AND length(trim(LEADING '0' FROM translate({fast}, '-.', ''))) <= 15 THEN {fast}
+  ELSE element_at(transform(array(element_at(filter(
+      transform(sequence(0, 16), k -> format_string(concat('%.', CAST(k AS STRING), 'e'), {x})),
+      c -> CAST(c AS DOUBLE) = {x}), 1)), s -> element_at(transform(array(named_struct(
       'sign', regexp_extract(s, {p}, 1),
       'digits', coalesce(nullif(regexp_replace(
           concat(regexp_extract(s, {p}, 2), regexp_extract(s, {p}, 3)), '0+$', ''), ''), '0'),
       'exp', CAST(regexp_extract(s, {p}, 4) AS INT))), q -> concat(q.sign, CASE
         WHEN q.exp >= length(q.digits) - 1 THEN concat(q.digits, repeat('0', q.exp - length(q.digits) + 1))
         WHEN q.exp >= 0 THEN concat(substr(q.digits, 1, q.exp + 1), '.', substr(q.digits, q.exp + 2))
-        ELSE concat('0.', repeat('0', -q.exp - 1), q.digits) END)), 1)), 1)), 1)
+        ELSE concat('0.', repeat('0', -q.exp - 1), q.digits) END)), 1)), 1)
 END"""
 
 
-# Subnormal doubles carry fewer significant bits, so their shortest
-# spelling is searched digit by digit.
-_SUBNORMAL_SQL = (
-    "CASE "
-    + " ".join(
-        f"WHEN CAST(format_string('%.{k}e', v) AS DOUBLE) = v THEN format_string('%.{k}e', v)" for k in range(16)
-    )
-    + " ELSE format_string('%.16e', v) END"
-)
-
-
 def number_text_sql(sql: str) -> Column:
     """:func:`number_text` of a SQL expression (a quoted column, ``num['X']``, ...)."""
     x = f"CAST({sql} AS DOUBLE)"
-    return F.expr(_NUMBER_TEXT_SQL.format(x=x, p=_SCI_SQL, subnormal=_SUBNORMAL_SQL))
+    return F.expr(_NUMBER_TEXT_SQL.format(x=x, p=_SCI_SQL, fast=_FAST_SQL.format(x=x)))
+
+
+# Number of double-typed code columns from which a table's conversions share
+# one array expression.
+ARRAY_CONVERSION_FROM = 16
 
 
 def _is_fractional(dtype: T.DataType) -> bool:
@@ -178,15 +181,35 @@ def _is_fractional(dtype: T.DataType) -> bool:
 def code_texts(df: DataFrame, columns: list[str]) -> DataFrame:
     """Replace ``columns`` of ``df`` by their code text, as :func:`code_text` does.
 
-    One projection; each conversion is a single SQL expression whose rare
-    non-integral branch binds intermediate values once, which keeps the
-    generated code of wide tables small enough for the JIT to compile.
+    A few double-typed columns get one generated expression each, which
+    runs fastest. Past :data:`ARRAY_CONVERSION_FROM` of them, the columns of
+    a row are converted together by one ``transform`` over an array, so the
+    plan of a wide table holds a single conversion expression and stays cheap
+    to optimise; the next projection picks the texts out again.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    wanted = set(c for c in columns if c in types)
-    return df.select(
-        *[code_text(c, types[c]).alias(c) if c in wanted else F.col(quote_ident(c)) for c in df.columns]
-    )
+    wanted = [c for c in columns if c in types]
+    frac = [c for c in wanted if _is_fractional(types[c])]
+    if len(frac) < ARRAY_CONVERSION_FROM:
+        return df.select(
+            *[code_text(c, types[c]).alias(c) if c in wanted else F.col(quote_ident(c)) for c in df.columns]
+        )
+    x = "CAST(v AS DOUBLE)"
+    body = _NUMBER_TEXT_SQL.format(x=x, p=_SCI_SQL, fast=_FAST_SQL.format(x=x))
+    values = ", ".join(f"CAST({quote_ident(c)} AS DOUBLE)" for c in frac)
+    texts = F.expr(f"transform(array({values}), v -> {body})")
+    keep = [c for c in df.columns if c not in frac]
+    staged = df.select(*[F.col(quote_ident(c)) for c in keep], texts.alias("__code_texts"))
+    pos = {c: i for i, c in enumerate(frac)}
+    out = []
+    for c in df.columns:
+        if c in pos:
+            out.append(F.col("__code_texts")[pos[c]].alias(c))
+        elif c in wanted:
+            out.append(code_text(c, types[c]).alias(c))
+        else:
+            out.append(F.col(quote_ident(c)))
+    return staged.select(*out)
 
 
 def code_text(c: Column | str, dtype: T.DataType) -> Column:

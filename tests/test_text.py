@@ -45,3 +45,16 @@ def test_column_and_name_forms_agree(spark):
 def test_norm_name(spark):
     df = spark.createDataFrame([("diq ",), ("DIQ",), (" DIQ",)], "n string")
     assert [r[0] for r in df.select(norm_name("n")).collect()] == ["DIQ", "DIQ", " DIQ"]
+
+
+def test_wide_tables_convert_like_narrow_ones(spark):
+    import random
+
+    random.seed(5)
+    cols = [f"C{i}" for i in range(20)]
+    rows = [tuple(random.choice([None, 2.0, 0.5, 1e-7, 123456.75, -3.0, 5e-324]) for _ in cols) for _ in range(30)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols))
+    wide = code_texts(df, cols).collect()
+    narrow = df.select(*[number_text(c).alias(c) for c in cols]).collect()
+    assert wide == narrow
+    assert all(v == expected(x) for r, src in zip(wide, rows) for v, x in zip(r, src))
