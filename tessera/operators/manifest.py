@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 LIMITED_ACCESS = "Limited Access"
 NAME_LIMIT = 128
 
-# Exclusion lists up to this many patterns are folded into one regular
-# expression literal; longer lists are matched by a broadcast nested-loop join.
-MAX_INLINE_PATTERNS = 2000
+# Exclusion patterns are folded into regular-expression literals of at most
+# this many alternatives each; the list is configuration, and a longer list
+# than MAX_PATTERNS is refused rather than shipped to every task.
+PATTERNS_PER_LITERAL = 500
+MAX_PATTERNS = 50_000
 
 
 def canonical_name(c) -> F.Column:
@@ -21,16 +23,18 @@ def canonical_name(c) -> F.Column:
 
 def _exclusion_hit(manifest: DataFrame, exclusions: DataFrame, invert: bool) -> DataFrame:
     pats = exclusions.where(F.col("TableName").isNotNull()).select("TableName").distinct()
-    rows = pats.limit(MAX_INLINE_PATTERNS + 1).collect()
-    if len(rows) <= MAX_INLINE_PATTERNS:
-        if not rows:
-            return manifest.limit(0) if invert else manifest
-        combined = "|".join(f"(?:{r['TableName']})" for r in rows)
-        hit = F.col("Table").rlike(combined)
-        return manifest.where(hit if invert else ~hit)
-    how = "left_semi" if invert else "left_anti"
-    p = F.broadcast(pats.withColumnRenamed("TableName", "_pattern"))
-    return manifest.join(p, F.col("Table").rlike(F.col("_pattern")), how)
+    rows = [r["TableName"] for r in pats.limit(MAX_PATTERNS + 1).collect()]
+    if len(rows) > MAX_PATTERNS:
+        raise ValueError(f"more than {MAX_PATTERNS} exclusion patterns")
+    if not rows:
+        return manifest.limit(0) if invert else manifest
+    rows.sort()
+    hit = None
+    for i in range(0, len(rows), PATTERNS_PER_LITERAL):
+        combined = "|".join(f"(?:{p})" for p in rows[i : i + PATTERNS_PER_LITERAL])
+        part = F.col("Table").rlike(combined)
+        hit = part if hit is None else (hit | part)
+    return manifest.where(hit if invert else ~hit)
 
 
 def filter_manifest(manifest: DataFrame, exclusions: DataFrame, invert: bool = False) -> DataFrame:

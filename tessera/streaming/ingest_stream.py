@@ -60,8 +60,7 @@ def apply_fetch_batch(
         latest = latest.persist()
         incomplete = status.where(~F.col("complete")).select("DataURL", "fetched_at", "bytes")
         incomplete.write.mode("overwrite").parquet(f"{wh.path('_files', 'incomplete')}/batch={batch_id}")
-        new = latest.collect()
-        if new:
+        if not latest.isEmpty():
             chosen = batch.join(latest, ["DataURL", "fetched_at"], "left_semi")
             touched = files.join(latest.select("DataURL"), "DataURL", "left_semi")
             stage_files(wh, chosen, touched)
