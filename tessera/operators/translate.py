@@ -26,6 +26,7 @@ from tessera.functions.text import (
     RANGE_LABEL,
     code_texts,
     norm_name,
+    quote_ident,
 )
 
 ROW_ID = "RowId"
@@ -203,3 +204,75 @@ def translate_table(
     """
     plan = plan_translation(df, codebook, table, key, priorities, max_literal_codes)
     return apply_translation(df, plan)
+
+
+def label_coverage(df: DataFrame, plan: TranslationPlan) -> DataFrame:
+    """Per categorical column: non-NULL cells, cells given a label, cells left as code text.
+
+    One aggregate over the table when the code map is embedded; otherwise the
+    cells are matched against the codebook by the long-form join.
+    """
+    spark = df.sparkSession
+    schema = "TableName string, column_name string, cells long, labelled long, unlabelled long"
+    cats = list(plan.categorical)
+    if not cats:
+        return spark.createDataFrame([], schema)
+    if not plan.literal:
+        from tessera.operators.reshape import BROADCAST_CODES, unpivot_responses
+
+        long = unpivot_responses(with_row_id(df), cats, plan.key)
+        labels = (
+            codebook_slice(plan.codebook, plan.table)
+            .where(F.col("label").isNotNull() & (F.col("code") != F.lit(MISSING_CODE)))
+            .select("variable", "code", F.lit(True).alias("_hit"))
+        )
+        if labels.count() <= BROADCAST_CODES:
+            labels = F.broadcast(labels)
+        marked = long.join(
+            labels,
+            (norm_name(long["Variable"]) == labels["variable"]) & (F.rtrim(long["Response"]) == labels["code"]),
+            "left",
+        )
+        return (
+            marked.groupBy(F.col("Variable").alias("column_name"))
+            .agg(F.count(F.lit(1)).alias("cells"), F.count_if(F.col("_hit")).alias("labelled"))
+            .select(
+                F.lit(plan.table).alias("TableName"),
+                "column_name",
+                "cells",
+                "labelled",
+                (F.col("cells") - F.col("labelled")).alias("unlabelled"),
+            )
+        )
+    types = {f.name: f.dataType for f in df.schema.fields}
+    texts = code_texts(df.select(*cats), cats)
+    aggs = []
+    for i, c in enumerate(cats):
+        t = texts[quote_ident(c)]
+        codes = plan.codes.get(c)
+        if codes:
+            lookup = F.rtrim(t) if isinstance(types[c], T.StringType) else t
+            hit = F.count_if(F.try_element_at(_label_map(codes), lookup).isNotNull())
+        else:
+            hit = F.lit(0).cast("long")
+        aggs += [F.count(t).alias(f"n{i}"), hit.alias(f"l{i}")]
+    one = texts.agg(*aggs)
+    stacked = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col(f"n{i}").cast("long").alias("cells"),
+                    F.col(f"l{i}").cast("long").alias("labelled"),
+                )
+                for i, c in enumerate(cats)
+            ]
+        )
+    ).alias("s")
+    return one.select(stacked).select(
+        F.lit(plan.table).alias("TableName"),
+        "s.column_name",
+        "s.cells",
+        "s.labelled",
+        (F.col("s.cells") - F.col("s.labelled")).alias("unlabelled"),
+    )

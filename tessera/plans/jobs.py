@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.operators import analysis, audit, metadata, profile, reshape
 from tessera.operators import manifest as manifest_ops
 from tessera.operators.profile import catalog_snapshot, detect_keys, row_counts, tables_null_profile
-from tessera.operators.translate import ROW_ID, plan_translation, translate_table, with_row_id
+from tessera.operators.translate import ROW_ID, label_coverage, plan_translation, translate_table, with_row_id
 from tessera.plans import build, ingest, translation
 from tessera.sources import fetches, tsv, xpt
 from tessera.sources.landed import RAW_TABLE_FILES, landed_raw_tables, read_landed
@@ -73,6 +73,22 @@ def decoded_label_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return t.groupBy("RIAGENDR", "RIDRETH1").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def translation_label_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per landed table and categorical column, cells labelled by the codebook and cells left as codes.
+
+    A high share of unlabelled cells points at codes the codebook does not
+    list (or at a column that should have been marked continuous).
+    """
+    cb = _codebook(spark, source_dir)
+    parts = []
+    for t, df in _landed(spark, source_dir).items():
+        parts.append(label_coverage(df, plan_translation(df, cb, t)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def preview(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` translated demographic rows by SEQN, ties broken by RowId."""
     t = translate_table(_raw(spark, source_dir, "DEMO"), _codebook(spark, source_dir), "DEMO")

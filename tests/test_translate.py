@@ -159,3 +159,18 @@ def test_row_ids_are_unique(spark, small):
     df = with_row_id(spark.read.parquet(f"{small}/dietary_foods.parquet"))
     assert df.select("RowId").distinct().count() == df.count()
     assert df.where(F.col("RowId").isNull()).count() == 0
+
+
+def test_label_coverage_counts_labelled_cells(raw, codebook):
+    from tessera.operators.translate import label_coverage
+
+    plan = plan_translation(raw, codebook, "T")
+    got = {r.column_name: (r.cells, r.labelled, r.unlabelled) for r in label_coverage(raw, plan).collect()}
+    out = translate_table(raw, codebook, "T").collect()
+    src = {r.RowId: r for r in raw.collect()}
+    for c in ("SEX", "DIAB", "WAVE"):
+        cells = sum(1 for r in out if r[c] is not None)
+        changed = sum(1 for r in out if r[c] is not None and r[c] != str(int(src[r.RowId][c])))
+        assert got[c] == (cells, changed, cells - changed)
+    long_plan = plan_translation(raw, codebook, "T", max_literal_codes=2)
+    assert {r.column_name: (r.cells, r.labelled, r.unlabelled) for r in label_coverage(raw, long_plan).collect()} == got
