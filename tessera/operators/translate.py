@@ -224,13 +224,13 @@ def label_coverage(df: DataFrame, plan: TranslationPlan) -> DataFrame:
         labels = (
             codebook_slice(plan.codebook, plan.table)
             .where(F.col("label").isNotNull() & (F.col("code") != F.lit(MISSING_CODE)))
-            .select("variable", "code", F.lit(True).alias("_hit"))
+            .select(F.col("variable").alias("_v"), F.col("code").alias("_c"), F.lit(True).alias("_hit"))
         )
         if labels.count() <= BROADCAST_CODES:
             labels = F.broadcast(labels)
         marked = long.join(
             labels,
-            (norm_name(long["Variable"]) == labels["variable"]) & (F.rtrim(long["Response"]) == labels["code"]),
+            (norm_name(long["Variable"]) == F.col("_v")) & (F.rtrim(long["Response"]) == F.col("_c")),
             "left",
         )
         return (
