@@ -135,20 +135,19 @@ def quote_ident(name: str) -> str:
 
 _SCI_SQL = "'^(-?)([0-9])[.]?([0-9]*)e([+-][0-9]+)$'"
 
-# Non-integral values first try their decimal spelling through a DECIMAL cast.
-# It is accepted when it reads back exactly and has at most 15 significant
-# digits: distinct decimals of 15 digits or fewer never share a double, so
-# that spelling is then the shortest. Anything else searches the digit count
-# (1 to 17) for the first spelling that reads back, and writes it plainly.
-_FAST_SQL = (
-    "regexp_replace(CAST(CAST({x} AS DECIMAL(38, 18)) AS STRING), '[.]?0+$', '')"
-)
+# Non-integral values between 0.001 and 10 million first take the JVM's own
+# spelling, which is plain decimal there and always reads back exactly. It is
+# kept when it has at most 15 significant digits: distinct decimals of 15
+# digits or fewer never share a double, so that spelling is the shortest.
+# Anything else searches the digit count (1 to 17) for the first spelling
+# that reads back, and writes it plainly.
+_FAST_SQL = "CAST({x} AS STRING)"
 
 _NUMBER_TEXT_SQL = """CASE
   WHEN {x} IS NULL THEN CAST(NULL AS STRING)
   WHEN {x} = floor({x}) AND abs({x}) < 9.2e18 THEN CAST(CAST({x} AS BIGINT) AS STRING)
   WHEN isnan({x}) OR abs({x}) = CAST('Infinity' AS DOUBLE) THEN CAST({x} AS STRING)
-  WHEN abs({x}) >= 1e-6 AND abs({x}) < 1e15 AND CAST({fast} AS DOUBLE) = {x}
+  WHEN abs({x}) >= 0.001 AND abs({x}) < 1e7
        AND length(trim(LEADING '0' FROM translate({fast}, '-.', ''))) <= 15 THEN {fast}
   ELSE element_at(transform(array(element_at(filter(
       transform(sequence(0, 16), k -> format_string(concat('%.', CAST(k AS STRING), 'e'), {x})),
