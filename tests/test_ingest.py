@@ -108,3 +108,23 @@ def test_stream_equals_batch(spark):
     assert _tables(wh) == _tables(full)
     rep = {r.TableName: (r.files, r.rows) for r in ingest_stream.stream_tables_report(wh).collect()}
     assert rep == {"BPQX": (2, 4), "PSAX": (2, 4), "SLQX": (1, 1)}
+
+
+def test_stream_restart_resumes_from_saved_progress(spark):
+    m, x, e = _inputs(spark)
+    full = Warehouse.fresh(spark, "full")
+    ingest.ingest_survey_files(spark, m, x, e, full)
+    wh = Warehouse.fresh(spark, "restart")
+    folder = wh.path("_export", "fetches")
+    checkpoint = wh.path("_stream", "cp")
+    first = x.where("DataURL IN ('u/a1', 'u/p2', 'u/s1')")
+    later = x.where("DataURL NOT IN ('u/a1', 'u/p2', 'u/s1')")
+    first.coalesce(1).write.parquet(f"{folder}/part0")
+    q = ingest_stream.start_stream_ingest(spark, ingest_stream.read_fetch_stream(spark, folder + "/*"), m, e, wh, checkpoint)
+    q.awaitTermination()
+    later.coalesce(1).write.parquet(f"{folder}/part1")
+    q = ingest_stream.start_stream_ingest(spark, ingest_stream.read_fetch_stream(spark, folder + "/*"), m, e, wh, checkpoint)
+    q.awaitTermination()
+    assert _tables(wh) == _tables(full)
+    applied = spark.read.parquet(wh.path("_files", "applied"))
+    assert applied.count() == applied.select("DataURL").distinct().count()

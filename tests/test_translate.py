@@ -1,4 +1,4 @@
-"""The translation contract on a hand-worked case and on the landed tables."""
+"""The translation rules on a hand-worked case and on the landed tables."""
 
 import pandas as pd
 import pytest
