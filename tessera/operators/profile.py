@@ -92,20 +92,16 @@ def null_profile(df: DataFrame) -> DataFrame:
     NaN is a value, not a NULL.
     """
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")] + [
-        F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(cols)
-    ]
+    # count(c) counts non-NULL cells (NaN included), so NULLs are rows - count(c).
+    aggs = [F.count(F.lit(1)).alias("__rows")] + [F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(cols)]
     one = df.agg(*aggs)
     stacked = F.explode(
         F.array(
-            *[
-                F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("nulls"))
-                for i, c in enumerate(cols)
-            ]
+            *[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("filled")) for i, c in enumerate(cols)]
         )
     ).alias("s")
     return one.select(F.col("__rows").alias("rows"), stacked).select(
-        "s.column_name", "rows", F.col("s.nulls").cast("long").alias("nulls")
+        "s.column_name", "rows", (F.col("rows") - F.col("s.filled")).cast("long").alias("nulls")
     )
 
 
