@@ -253,3 +253,17 @@ FROM table_descriptions t
 JOIN (VALUES ('DEMO'), ('DIQ'), ('LABPNL'), ('DRXIFF'), ('DRXFCD')) AS l(name)
   ON upper(rtrim(replace(t."Table", '"', ''))) = l.name
 """
+
+CODEBOOK_COVERAGE_SQL = """
+WITH landed(file, name) AS (VALUES ('demographics', 'DEMO'), ('diabetes_survey', 'DIQ'),
+       ('lab_panel', 'LABPNL'), ('dietary_foods', 'DRXIFF'), ('food_codes', 'DRXFCD')),
+cb AS (SELECT upper(rtrim(TableName)) AS t, upper(rtrim(Variable)) AS v FROM codebook)
+SELECT landed.name AS TableName,
+       (SELECT count(*) FROM cb WHERE cb.t = landed.name) AS codebook_rows,
+       (SELECT count(DISTINCT v) FROM cb WHERE cb.t = landed.name) AS variables,
+       CAST((SELECT count(*) FROM information_schema.columns c
+             WHERE c.table_name = landed.file
+               AND EXISTS (SELECT 1 FROM cb WHERE cb.t = landed.name AND cb.v = upper(rtrim(c.column_name))))
+            AS INTEGER) AS matched_columns
+FROM landed
+"""

@@ -124,3 +124,66 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests.
+
+_LANDED_SQL = (
+    "(VALUES ('demographics', 'DEMO'), ('diabetes_survey', 'DIQ'), ('lab_panel', 'LABPNL'), "
+    "('dietary_foods', 'DRXIFF'), ('food_codes', 'DRXFCD')) AS landed(file, name)"
+)
+
+CATALOG_SNAPSHOT_SQL = f"""
+SELECT 'Raw' AS layer, landed.name AS table_name, c.column_name,
+       CAST(c.ordinal_position AS INTEGER) AS ordinal,
+       CASE c.data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+            WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(c.data_type) END AS data_type
+FROM information_schema.columns c JOIN {_LANDED_SQL} ON c.table_name = landed.file
+"""
+
+DETECT_KEY_SQL = f"""
+SELECT landed.name AS TableName,
+       (SELECT c.column_name FROM information_schema.columns c
+        JOIN (VALUES ('SEQN', 0), ('SAMPLEID', 1), ('DRXFDCD', 2), ('DRXMC', 3), ('POOLID', 4)) AS k(col, pr)
+          ON c.column_name = k.col
+        WHERE c.table_name = landed.file ORDER BY k.pr LIMIT 1) AS key_column
+FROM {_LANDED_SQL}
+"""
+
+CLASSIFY_COLUMNS_SQL = f"""
+WITH cols AS (
+  SELECT landed.name AS TableName, c.column_name, CAST(c.ordinal_position AS INTEGER) AS ordinal
+  FROM information_schema.columns c JOIN {_LANDED_SQL} ON c.table_name = landed.file),
+keys AS ({DETECT_KEY_SQL}),
+ranged AS (
+  SELECT DISTINCT upper(rtrim(TableName)) AS t, upper(rtrim(Variable)) AS v
+  FROM codebook WHERE ValueDescription = 'Range of Values')
+SELECT cols.TableName, cols.column_name, cols.ordinal,
+       CASE WHEN EXISTS (SELECT 1 FROM ranged r WHERE r.t = upper(rtrim(cols.TableName))
+                         AND r.v = upper(rtrim(cols.column_name))) THEN 'numeric' ELSE 'categorical' END AS kind
+FROM cols JOIN keys ON cols.TableName = keys.TableName
+WHERE cols.column_name <> 'RowId' AND (keys.key_column IS NULL OR cols.column_name <> keys.key_column)
+"""
+
+
+def _null_profile_sql(table: str, name: str | None = None) -> str:
+    label = "" if name is None else f"'{name}' AS TableName, "
+    return (
+        f"SELECT {label}name AS column_name, count(*) AS rows, count(*) - count(value) AS nulls "
+        f"FROM (SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM {table}) "
+        f"UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(*)))) GROUP BY name"
+    )
+
+
+NULL_PROFILE_SQL = _null_profile_sql("lab_panel")
+
+WAREHOUSE_NULL_PROFILE_SQL = " UNION ALL ".join(
+    _null_profile_sql(f, n)
+    for f, n in [
+        ("demographics", "DEMO"),
+        ("diabetes_survey", "DIQ"),
+        ("lab_panel", "LABPNL"),
+        ("dietary_foods", "DRXIFF"),
+        ("food_codes", "DRXFCD"),
+    ]
+)
