@@ -13,14 +13,19 @@ time, so no file passes through the driver.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Tasks receive the decoder by value, so executors need NumPy and PyArrow
+# but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REC = 80
 NAMESTR_LEN = 140
 
