@@ -129,3 +129,43 @@ SELECT TableName, Reason FROM excluded_tables WHERE Reason <> 'Limited Access'
 UNION ALL
 SELECT TableName, 'Limited Access' AS Reason FROM excluded_tables WHERE Reason = 'Limited Access'
 """
+
+# A fetch is complete when it is a whole number of 80-byte records with its
+# library, member, descriptor, namestr and observation headers in place.
+_HEADER_HEX = {
+    "lib": "HEADER RECORD*******LIBRARY HEADER RECORD!!!!!!!",
+    "mem": "HEADER RECORD*******MEMBER  HEADER RECORD!!!!!!!",
+    "dsc": "HEADER RECORD*******DSCRPTR HEADER RECORD!!!!!!!",
+    "nam": "HEADER RECORD*******NAMESTR HEADER RECORD!!!!!!!",
+    "obs": "HEADER RECORD*******OBS     HEADER RECORD!!!!!!!",
+}
+
+
+def _at(offset: str, key: str) -> str:
+    return f"substr(h, 2 * ({offset}) + 1, 96) = '{_HEADER_HEX[key].encode().hex().upper()}'"
+
+
+COMPLETE_FETCHES_SQL = f"""
+SELECT DataURL FROM (
+  SELECT DataURL, h, n, TRY_CAST(decode(unhex(substr(h, 2 * 614 + 1, 8))) AS INTEGER) AS nvars
+  FROM (SELECT DataURL, hex(content) AS h, octet_length(content) AS n FROM xpt_files))
+WHERE n > 0 AND n % 80 = 0 AND n >= 720 AND {_at("0", "lib")} AND {_at("240", "mem")}
+  AND {_at("320", "dsc")} AND {_at("560", "nam")} AND nvars IS NOT NULL
+  AND 640 + CAST(ceil(nvars * 140 / 80.0) AS INTEGER) * 80 + 80 <= n
+  AND {_at("640 + CAST(ceil(nvars * 140 / 80.0) AS INTEGER) * 80", "obs")}
+"""
+
+MANIFEST_LOAD_PLAN_SQL = f"""
+WITH kept AS ({FILTER_MANIFEST_SQL}),
+ok AS (SELECT DISTINCT DataURL FROM ({COMPLETE_FETCHES_SQL}) c)
+SELECT upper(substr(k."Table", 1, 128)) AS TableName, k.DataURL,
+       CAST(count(DISTINCT k."Table") AS INTEGER) AS spellings, max(k.Years) AS Years,
+       bool_or(ok.DataURL IS NOT NULL) AS readable
+FROM kept k LEFT JOIN ok ON k.DataURL = ok.DataURL
+GROUP BY 1, 2
+"""
+
+LOAD_ERRORS_SQL = f"""
+SELECT TableName AS DataType, DataURL AS FileUrl, 'error' AS Error
+FROM ({MANIFEST_LOAD_PLAN_SQL}) p WHERE NOT readable
+"""
