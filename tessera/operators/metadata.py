@@ -267,3 +267,25 @@ SELECT landed.name AS TableName,
             AS INTEGER) AS matched_columns
 FROM landed
 """
+
+ENRICH_VARIABLES_SQL = """
+WITH landed(file, name) AS (VALUES ('demographics', 'DEMO'), ('diabetes_survey', 'DIQ'),
+       ('lab_panel', 'LABPNL'), ('dietary_foods', 'DRXIFF'), ('food_codes', 'DRXFCD')),
+inv AS (
+  SELECT c.column_name AS Variable, landed.name AS TableName
+  FROM information_schema.columns c JOIN landed ON c.table_name = landed.file),
+d AS (
+  SELECT upper(rtrim(replace("Table", '"', ''))) AS t, upper(rtrim(replace(Variable, '"', ''))) AS v,
+         replace(EnglishText, '"', '') AS Description, replace(Target, '"', '') AS Target,
+         replace(SASLabel, '"', '') AS SasLabel, replace(UseConstraints, '"', '') AS UseConstraints,
+         replace(ProcessedText, '"', '') AS ProcessedText, replace(Tags, '"', '') AS Tags,
+         replace(VariableID, '"', '') AS VariableID, replace(IsPhenotype, '"', '') AS IsPhenotype,
+         replace(OntologyMapped, '"', '') AS OntologyMapped
+  FROM variable_descriptions),
+best AS (
+  SELECT t, v, arg_max(d, (Description IS NOT NULL, coalesce(Description, ''))) AS a FROM d GROUP BY t, v)
+SELECT inv.Variable, inv.TableName, best.a.Description, best.a.Target, best.a.SasLabel,
+       best.a.UseConstraints, best.a.ProcessedText, best.a.Tags, best.a.VariableID,
+       best.a.IsPhenotype, best.a.OntologyMapped
+FROM inv LEFT JOIN best ON best.t = upper(rtrim(inv.TableName)) AND best.v = upper(rtrim(inv.Variable))
+"""
