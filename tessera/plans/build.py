@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import audit as A
 from tessera.operators.metadata import (
+    DESCRIBE_TABLES_SQL,
+    ENRICH_VARIABLES_SQL,
     describe_tables,
     enrich_variables,
     load_ontology_mappings,
@@ -191,3 +193,12 @@ def build_warehouse(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("build_status", F.lit(status))
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests.
+
+LOAD_METADATA_SQL = f"""
+SELECT 'VariableCodebook' AS "table", (SELECT count(*) FROM codebook) AS rows
+UNION ALL SELECT 'QuestionnaireDescriptions', (SELECT count(*) FROM ({DESCRIBE_TABLES_SQL}) d)
+UNION ALL SELECT 'QuestionnaireVariables', (SELECT count(*) FROM ({ENRICH_VARIABLES_SQL}) v)
+"""

@@ -76,3 +76,30 @@ def stage_raw(wh: Warehouse, tables: dict[str, DataFrame]) -> dict[str, DataFram
         return t, wh.write(df, "Raw", t)
 
     return dict(run_each(one, list(tables.items())))
+
+
+# Reference SQL (DuckDB) over the landed tables, used by the tests.
+
+TRANSLATE_ALL_SQL = """
+WITH landed(file, name, key) AS (VALUES ('demographics', 'DEMO', 'SEQN'), ('diabetes_survey', 'DIQ', 'SEQN'),
+       ('lab_panel', 'LABPNL', 'SEQN'), ('dietary_foods', 'DRXIFF', 'SEQN'), ('food_codes', 'DRXFCD', 'DRXFDCD')),
+ranged AS (
+  SELECT DISTINCT upper(rtrim(TableName)) AS t, upper(rtrim(Variable)) AS v
+  FROM codebook WHERE ValueDescription = 'Range of Values'),
+kinds AS (
+  SELECT landed.name AS TableName,
+         count(*) FILTER (WHERE r.v IS NULL) AS categorical, count(*) FILTER (WHERE r.v IS NOT NULL) AS numeric
+  FROM information_schema.columns c JOIN landed ON c.table_name = landed.file
+  LEFT JOIN ranged r ON r.t = landed.name AND r.v = upper(rtrim(c.column_name))
+  WHERE c.column_name <> landed.key GROUP BY 1),
+counts AS (
+  SELECT 'DEMO' AS TableName, count(*) AS rows FROM demographics
+  UNION ALL SELECT 'DIQ', count(*) FROM diabetes_survey
+  UNION ALL SELECT 'LABPNL', count(*) FROM lab_panel
+  UNION ALL SELECT 'DRXIFF', count(*) FROM dietary_foods
+  UNION ALL SELECT 'DRXFCD', count(*) FROM food_codes),
+coded AS (SELECT DISTINCT upper(rtrim(TableName)) AS t FROM codebook)
+SELECT k.TableName, c.rows, CAST(k.categorical AS INTEGER) AS categorical, CAST(k.numeric AS INTEGER) AS numeric,
+       (k.TableName NOT IN (SELECT t FROM coded) OR k.categorical = 0) AS copied
+FROM kinds k JOIN counts c USING (TableName)
+"""
