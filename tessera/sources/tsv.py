@@ -75,3 +75,39 @@ def sink_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text back as one ``line`` per written line."""
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+
+
+# Fixed schemas of the metadata files, by column name.
+CODEBOOK_SCHEMA = (
+    "Variable string, TableName string, CodeOrValue string, ValueDescription string, "
+    "Count int, Cumulative int, SkipToItem string"
+)
+TABLES_SCHEMA = (
+    "Table string, TableName string, BeginYear int, EndYear int, DataGroup string, "
+    "UseConstraints string, DocFile string, DataFile string, DatePublished string"
+)
+VARIABLES_SCHEMA = (
+    "Variable string, Table string, SASLabel string, EnglishText string, UseConstraints string, "
+    "Target string, Tags string, ProcessedText string, VariableID string, IsPhenotype string, "
+    "OntologyMapped string"
+)
+
+
+def _fixed(df: DataFrame, schema: str) -> DataFrame:
+    cols = [c.strip().split(" ") for c in schema.split(",")]
+    return df.select(*[F.col(quote_ident(n)).try_cast(t).alias(n) for n, t in cols])
+
+
+def load_metadata_files(
+    spark: SparkSession, codebook_path: str, tables_path: str, variables_path: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Read the codebook, table and variable dictionaries from quoted, headed TSV files.
+
+    Columns bind by header name into fixed schemas; counts and years become
+    integers (text that is not a number becomes NULL).
+    """
+    return (
+        _fixed(scan_metadata_tsv(spark, codebook_path), CODEBOOK_SCHEMA),
+        _fixed(scan_metadata_tsv(spark, tables_path), TABLES_SCHEMA),
+        _fixed(scan_metadata_tsv(spark, variables_path), VARIABLES_SCHEMA),
+    )

@@ -29,3 +29,21 @@ def test_crlf_and_lf_lines(spark, warehouse):
     spark.createDataFrame([("a\t1\r",), ("b\t\r",), ("c\t3",)], "value string").coalesce(1).write.text(path)
     rows = sorted(map(tuple, tsv.scan_tsv(spark, path, "k string, n int").collect()))
     assert rows == [("a", 1), ("b", None), ("c", 3)]
+
+
+def test_metadata_files_round_trip(spark, small, warehouse):
+    names = ["codebook", "table_descriptions", "variable_descriptions"]
+    frames = [spark.read.parquet(f"{small}/{n}.parquet") for n in names]
+    paths = []
+    for n, df in zip(names, frames):
+        p = warehouse.path("_export", f"{n}.tsv")
+        (
+            df.write.option("sep", "\t").option("header", True).option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(p)
+        )
+        paths.append(p)
+    loaded = tsv.load_metadata_files(spark, *paths)
+    for got, want in zip(loaded, frames):
+        assert got.schema == want.schema
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
