@@ -133,6 +133,13 @@ def cohort_ratio(spark: SparkSession, source_dir: str, warehouse: Warehouse | No
     return wh.write(c, "Analysis", "AlbuminCreatinineRatio")
 
 
+def cohort_by_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort rows and mean albumin-creatinine ratio per survey cycle and diabetes status."""
+    return analysis.cohort_by_cycle(
+        _raw(spark, source_dir, "LABPNL"), _raw(spark, source_dir, "DEMO"), _raw(spark, source_dir, "DIQ")
+    )
+
+
 def glm_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-term and per-model statistics of the Gaussian model of the ratio."""
     model, names = analysis.fit_glm(cohort_ratio(spark, source_dir))
