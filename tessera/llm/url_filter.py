@@ -81,7 +81,7 @@ def score_urls(pages: DataFrame, url: str, weights: dict[str, float]) -> DataFra
             found = {
                 term
                 for end, term in terms.iter(text)
-                if not text[end - len(term) : end - len(term) + 1].isalnum() or end + 1 == len(term)
+                if not text[max(end - len(term), 0) : end - len(term) + 1].isalnum()
                 if not text[end + 1 : end + 2].isalnum()
             }
             return sum(weights[term] for term in found)
