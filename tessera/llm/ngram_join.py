@@ -32,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connect
@@ -248,12 +248,31 @@ def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return joined.mapInArrow(compare, "a long, b long")
 
 
+def demanded() -> Column:
+    """How many prefix shingles two nodes ``x`` and ``y`` must share to link.
+
+    Of two prefixes, one ends first in the global order. What the nodes share beyond
+    that place lies in the rest of its set, so the prefixes must hold what is then
+    still missing. Null if one set is too small for the other.
+    """
+    rest = [F.ceil(F.col(f"{i}.size") * SHARED / OF) - F.col(f"{i}.need") for i in "xy"]
+    overlap = F.ceil((F.col("x.size") + F.col("y.size")) * SHARED / (SHARED + OF))
+    fits = F.least("x.size", "y.size") * OF >= F.greatest("x.size", "y.size") * SHARED
+    return F.when(fits, F.greatest(F.least("x.need", "y.need"), overlap - F.greatest(*rest)))
+
+
 def first_candidates(index: DataFrame) -> DataFrame:
-    """For each node, the one it shares most prefix shingles with among the smallest node of each shingle."""
-    smallest = F.min("node").over(Window.partitionBy("shingle"))
+    """For each node, the one it shares most prefix shingles with among the smallest node of each shingle.
+
+    A shingle's smallest node may not be the one they share most with, so half of
+    the demanded shingles are enough here.
+    """
+    node = F.struct("node", "size", "need")
+    smallest = F.min(node).over(Window.partitionBy("shingle"))
     return (
-        index.withColumn("b", smallest).where("node != b").groupBy("node", "b").agg(F.count("*").alias("n"))
-        .groupBy(F.col("node").alias("a")).agg(F.expr("max(struct(n, -b))").alias("best"))
+        index.select(node.alias("x"), smallest.alias("y")).where("x.node != y.node")
+        .groupBy("x", "y").agg(F.count("*").alias("n")).where(2 * F.col("n") >= demanded())
+        .groupBy(F.col("x.node").alias("a")).agg(F.max(F.struct("n", -F.col("y.node"))).alias("best"))
         .select("a", (-F.col("best.col2")).alias("b"))
     )
 
@@ -264,14 +283,14 @@ def remaining_candidates(index: DataFrame, components: DataFrame) -> DataFrame:
     within = Window.partitionBy("shingle")
     open_ = (
         placed.withColumn("_lo", F.min("component").over(within)).withColumn("_hi", F.max("component").over(within))
-        .where("_lo != _hi").select("shingle", "node", "need", "component")
+        .where("_lo != _hi").select("shingle", F.struct("node", "size", "need", "component").alias("x"))
     )
     open_ = stored(open_, "open-prefixes")
-    other = open_.toDF("shingle", "b", "need_b", "component_b")
     return (
-        open_.join(other, "shingle").where("node < b AND component != component_b")
-        .groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("n"), F.min(F.least("need", "need_b")).alias("need"))
-        .where("n >= need").select("a", "b")
+        open_.join(open_.withColumnRenamed("x", "y"), "shingle")
+        .where((F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & demanded().isNotNull())
+        .groupBy("x", "y").agg(F.count("*").alias("n")).where(F.col("n") >= demanded())
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     )
 
 
@@ -288,7 +307,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     per_shingle = Window.partitionBy("shingle")
     index = prefix_index(texts, *common_shingles(texts)).withColumn("n", F.count("*").over(per_shingle)).where("n > 1")
     index = (
-        index.join(of_node.select("id", "node").distinct(), "id").select("shingle", "node", "need").distinct()
+        index.join(of_node.select("id", "node", F.col("n_shingles").alias("size")).distinct(), "id")
+        .select("shingle", "node", "size", "need").distinct()
         .withColumn("n", F.count("*").over(per_shingle)).where("n > 1").drop("n")
     )
     index = stored(index, "prefixes")
