@@ -75,8 +75,8 @@ def measured(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_
         .withColumn("words", F.expr(WORDS))
         .withColumn("windows", F.expr(WINDOW_HASHES))
         .withColumn("lines", F.expr(r"filter(split(body, '\n'), l -> l RLIKE '[^\\x20\\x09-\\x0D]')"))
-        .select(
-            *keep,
+        # As a generated row, measurements are taken once, whatever reads them.
+        .select(*keep, F.inline(F.array(F.struct(
             F.expr("cast(size(words) as bigint)").alias("n_words"),
             F.length(F.regexp_replace("body", SPACE, "")).cast("long").alias("word_chars"),
             count_of(SYMBOL).alias("n_symbols"),
@@ -85,7 +85,7 @@ def measured(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_
             F.expr(REPEATED_WORDS).alias("n_repeat_words"),
             count_of(r"\p{Lu}+").alias("n_capitals"),
             F.expr("cast(size(filter(words, (w, i) -> w = get(words, i - 1))) as bigint)").alias("n_stutters"),
-        )
+        ))))
     )
 
 
