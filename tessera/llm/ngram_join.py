@@ -11,8 +11,9 @@ The steps, none of which lists the pairs of a group of copies:
 
 1. Documents with equal sets become one node.
 2. Prefixes are indexed by shingle, and shingles of one node alone are dropped.
-3. Every node is compared with one other, the smallest of those it shares most with.
-   This joins most groups of near copies into components, by one link per copy.
+3. Every node is compared with one other that it shares much with. This joins most
+   groups of near copies into components, by one link per copy. It is done twice,
+   with different partners.
 4. Nodes that share enough of their prefixes and are still apart are compared. All
    links missed by step 3 either lie inside a component or are found here.
 
@@ -49,6 +50,8 @@ COMMON = 1 << 19
 # Longest extension of a prefix, and the cost of a comparison in index entries read.
 EXTENSION = 12
 COMPARISON = 30
+# Turns of single comparisons before all remaining candidates are compared.
+TURNS = 2
 # Bits of the sketch that tells which texts a comparison needs.
 SKETCH = 1 << 22
 
@@ -182,13 +185,15 @@ def prefix(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> tupl
         others = np.zeros(n, np.int64)
     least = -(-SHARED * n // OF)
     longer = np.arange(1, min(EXTENSION, least) + 1)
-    entries = np.cumsum(others)[n - least + longer - 1]
+    # Most partners have about the same size, which demands a larger overlap.
+    overlap = -(-2 * SHARED * n // (SHARED + OF))
+    entries = np.cumsum(others)[n - overlap + longer - 1]
     need = int(longer[np.argmin(entries * (1 + COMPARISON / longer))])
     return shingles[: n - least + need], need
 
 
 def prefix_index(docs: DataFrame, common: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """``(shingle, id, need)`` for the prefix of every distinct set that a task meets."""
+    """``(shingle, id, need, place)`` for the prefix of every distinct set that a task meets."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
@@ -206,9 +211,10 @@ def prefix_index(docs: DataFrame, common: np.ndarray, counts: np.ndarray) -> Dat
                 "shingle": pa.array(np.concatenate(parts).view(np.int64)),
                 "id": ids.take(pa.array(np.repeat(np.array(rows, np.int64), sizes))),
                 "need": pa.array(np.repeat(np.array(needs, np.int32), sizes)),
+                "place": pa.array(np.concatenate([np.zeros(0, np.int32), *(np.arange(n, dtype=np.int32) for n in sizes)])),
             })
 
-    return docs.mapInArrow(index, "shingle long, id long, need int")
+    return docs.mapInArrow(index, "shingle long, id long, need int, place int")
 
 
 def needed_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -248,49 +254,68 @@ def similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return joined.mapInArrow(compare, "a long, b long")
 
 
+def overlap() -> Column:
+    """How many shingles two nodes ``x`` and ``y`` share at least if they link; null if their sizes rule it out."""
+    fits = F.least("x.size", "y.size") * OF >= F.greatest("x.size", "y.size") * SHARED
+    return F.when(fits, F.ceil((F.col("x.size") + F.col("y.size")) * SHARED / (SHARED + OF)))
+
+
 def demanded() -> Column:
-    """How many prefix shingles two nodes ``x`` and ``y`` must share to link.
+    """How many shingles of their whole prefixes ``x`` and ``y`` share at least if they link.
 
     Of two prefixes, one ends first in the global order. What the nodes share beyond
     that place lies in the rest of its set, so the prefixes must hold what is then
-    still missing. Null if one set is too small for the other.
+    still missing.
     """
     rest = [F.ceil(F.col(f"{i}.size") * SHARED / OF) - F.col(f"{i}.need") for i in "xy"]
-    overlap = F.ceil((F.col("x.size") + F.col("y.size")) * SHARED / (SHARED + OF))
-    fits = F.least("x.size", "y.size") * OF >= F.greatest("x.size", "y.size") * SHARED
-    return F.when(fits, F.greatest(F.least("x.need", "y.need"), overlap - F.greatest(*rest)))
+    return F.greatest(F.least("x.need", "y.need"), overlap() - F.greatest(*rest)) + overlap() * 0
+
 
+def open_prefixes(index: DataFrame, links: DataFrame | None) -> DataFrame:
+    """``(shingle, place, x)`` for shingles that nodes of several components have in their prefixes."""
+    component = F.col("node")
+    if links is not None:
+        index = index.join(connect(links), "node", "left")
+        component = F.coalesce("component", "node")
+    within = Window.partitionBy("shingle")
+    placed = index.select("shingle", "place", F.struct("node", "size", "need", component.alias("component")).alias("x"))
+    placed = placed.withColumn("_lo", F.min("x.component").over(within)).withColumn("_hi", F.max("x.component").over(within))
+    return stored(placed.where("_lo != _hi").select("shingle", "place", "x"), "open-prefixes")
 
-def first_candidates(index: DataFrame) -> DataFrame:
-    """For each node, the one it shares most prefix shingles with among the smallest node of each shingle.
 
-    A shingle's smallest node may not be the one they share most with, so half of
-    the demanded shingles are enough here.
+def one_candidate_each(prefixes: DataFrame, turn: int) -> DataFrame:
+    """For each node, the one it shares most with among the first node of each shingle.
+
+    Which node is first changes by turn. As not every shared shingle has the same
+    first node, half of the demanded shingles are enough here.
     """
-    node = F.struct("node", "size", "need")
-    smallest = F.min(node).over(Window.partitionBy("shingle"))
+    order = F.xxhash64("x.node", F.lit(turn)) if turn else F.col("x.node")
+    first = F.min(F.struct(order.alias("order"), "x")).over(Window.partitionBy("shingle"))
     return (
-        index.select(node.alias("x"), smallest.alias("y")).where("x.node != y.node")
+        prefixes.withColumn("y", first["x"]).where("x.component != y.component")
         .groupBy("x", "y").agg(F.count("*").alias("n")).where(2 * F.col("n") >= demanded())
-        .groupBy(F.col("x.node").alias("a")).agg(F.max(F.struct("n", -F.col("y.node"))).alias("best"))
-        .select("a", (-F.col("best.col2")).alias("b"))
+        .groupBy(F.col("x.node").alias("a")).agg(F.max(F.struct("n", F.col("y.node").alias("b"))).alias("best"))
+        .select("a", "best.b")
     )
 
 
-def remaining_candidates(index: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of nodes in different components that share as many prefix shingles as both demand."""
-    placed = index.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    within = Window.partitionBy("shingle")
-    open_ = (
-        placed.withColumn("_lo", F.min("component").over(within)).withColumn("_hi", F.max("component").over(within))
-        .where("_lo != _hi").select("shingle", F.struct("node", "size", "need", "component").alias("x"))
+def all_candidates(prefixes: DataFrame) -> DataFrame:
+    """Pairs of nodes in different components that share as many prefix shingles as demanded.
+
+    For two given sizes, a part of both prefixes is enough to find the pair. Whole
+    prefixes are compared only for the pairs found.
+    """
+    need = F.least("x.need", "y.need")
+    found = (
+        prefixes.join(prefixes.withColumnsRenamed({"x": "y", "place": "place_y"}), "shingle")
+        .where((F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")))
+        .where((F.col("place") < F.col("x.size") - overlap() + need) & (F.col("place_y") < F.col("y.size") - overlap() + need))
+        .groupBy("x", "y").agg(F.count("*").alias("n")).where(F.col("n") >= need)
     )
-    open_ = stored(open_, "open-prefixes")
+    lists = prefixes.groupBy(F.col("x.node").alias("node")).agg(F.collect_list("shingle").alias("shingles"))
     return (
-        open_.join(open_.withColumnRenamed("x", "y"), "shingle")
-        .where((F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")) & demanded().isNotNull())
-        .groupBy("x", "y").agg(F.count("*").alias("n")).where(F.col("n") >= demanded())
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+        found.join(lists.toDF("a", "in_x"), F.col("x.node") == F.col("a")).join(lists.toDF("b", "in_y"), F.col("y.node") == F.col("b"))
+        .where(F.size(F.array_intersect("in_x", "in_y")) >= demanded()).select("a", "b")
     )
 
 
@@ -308,13 +333,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     index = prefix_index(texts, *common_shingles(texts)).withColumn("n", F.count("*").over(per_shingle)).where("n > 1")
     index = (
         index.join(of_node.select("id", "node", F.col("n_shingles").alias("size")).distinct(), "id")
-        .select("shingle", "node", "size", "need").distinct()
+        .select("shingle", "node", "size", "need", "place").distinct()
         .withColumn("n", F.count("*").over(per_shingle)).where("n > 1").drop("n")
     )
     index = stored(index, "prefixes")
-    links = stored(similar(first_candidates(index), texts), "first-links")
-    more = similar(stored(remaining_candidates(index, connect(links)), "candidates"), texts)
-    components = connect(links.union(more))
+    links, prefixes = None, open_prefixes(index, None)
+    for turn in range(TURNS):
+        found = stored(similar(stored(one_candidate_each(prefixes, turn), "candidates"), texts), "found-links")
+        links = found if links is None else links.union(found)
+        prefixes = open_prefixes(index, links)
+    found = similar(stored(all_candidates(prefixes), "candidates"), texts)
+    components = connect(links.union(found))
     return (
         of_node.join(components, "node", "left")
         .select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "node").alias("component_id"))
