@@ -45,7 +45,7 @@ SHINGLE = 5
 # Least similarity, as a fraction.
 SHARED, OF = 3, 4
 # Shingles counted together, and how many common ones the order knows.
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 COMMON = 1 << 19
 # Longest extension of a prefix, and the cost of a comparison in index entries read.
 EXTENSION = 12
