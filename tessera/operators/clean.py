@@ -93,7 +93,7 @@ def add_cycle(
     if table not in cycle_tables:
         return rows
     cycles = (
-        manifest.where(F.col("Table") == F.lit(table))
+        manifest.where(F.upper("Table") == F.lit(table.upper()))
         .groupBy(F.col("DataURL").alias("_url"))
         .agg(F.max("Years").alias("years"))
     )

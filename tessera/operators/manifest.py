@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 LIMITED_ACCESS = "Limited Access"
 NAME_LIMIT = 128
 
-# Exclusion patterns are folded into regular-expression literals of at most
-# this many alternatives each; the list is configuration, and a longer list
-# than MAX_PATTERNS is refused rather than shipped to every task.
+# Exclusion patterns, which are configuration, are folded into regular-expression
+# literals of at most this many alternatives each.
 PATTERNS_PER_LITERAL = 500
-MAX_PATTERNS = 50_000
 
 
 def canonical_name(c) -> F.Column:
@@ -23,9 +21,7 @@ def canonical_name(c) -> F.Column:
 
 def _exclusion_hit(manifest: DataFrame, exclusions: DataFrame, invert: bool) -> DataFrame:
     pats = exclusions.where(F.col("TableName").isNotNull()).select("TableName").distinct()
-    rows = [r["TableName"] for r in pats.limit(MAX_PATTERNS + 1).collect()]
-    if len(rows) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} exclusion patterns")
+    rows = [r["TableName"] for r in pats.collect()]
     if not rows:
         return manifest.limit(0) if invert else manifest
     rows.sort()

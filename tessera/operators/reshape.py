@@ -14,12 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import MISSING_CODE, code_texts, norm_name
-from tessera.operators.translate import ROW_ID, TranslationPlan, codebook_slice
-
-# A codebook slice with at most this many codes is broadcast to the join; the
-# count is known exactly before the join is planned.
-BROADCAST_CODES = 1_000_000
-
+from tessera.operators.translate import ROW_ID, codebook_slice
 
 def _ids(key: str | None) -> list[str]:
     return [ROW_ID] + ([key] if key else [])
@@ -47,9 +42,6 @@ def decode_responses(long: DataFrame, codebook: DataFrame, table: str) -> DataFr
         .where(F.col("label").isNotNull() & (F.col("code") != F.lit(MISSING_CODE)))
         .select("variable", "code", "label")
     )
-    n = labels.count()
-    if n <= BROADCAST_CODES:
-        labels = F.broadcast(labels)
     cols = [c for c in long.columns if c != "Response"]
     j = long.join(
         labels,
@@ -121,10 +113,3 @@ def translate_long(
     if numeric:
         return reattach_numeric(pivoted, df, key, categorical, numeric)
     return restore_empty_rows(pivoted, df, key, categorical)
-
-
-def translate_long_form_plan(df: DataFrame, plan: TranslationPlan) -> DataFrame:
-    """The long-form path for a plan whose code list is too long to embed."""
-    if plan.codebook is None:
-        raise ValueError("long-form translation needs the codebook on the plan")
-    return translate_long(df, plan.codebook, plan.table, plan.key, plan.categorical, plan.numeric)

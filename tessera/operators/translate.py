@@ -82,6 +82,7 @@ class TranslationPlan:
     codebook_rows: int
     codes: dict[str, dict[str, str]] = field(default_factory=dict)
     literal: bool = True
+    listed: set[str] = field(default_factory=set)
     codebook: DataFrame | None = field(default=None, repr=False, compare=False)
 
     @property
@@ -101,8 +102,8 @@ def plan_translation(
 
     This collects the table's codebook slice, which is metadata: one row per
     listed code of the table, never survey rows, and at most
-    ``max_literal_codes`` of them. A longer slice switches the plan to the
-    join-based long form.
+    ``max_literal_codes`` of them. With a longer slice, labels are joined to
+    the code texts instead.
     """
     columns = [c for c in df.columns if c != ROW_ID]
     key = key if key is not None else detect_key(columns, priorities)
@@ -125,6 +126,8 @@ def plan_translation(
     plan = TranslationPlan(
         table, key, categorical, numeric, n_rows, literal=literal, codebook=codebook
     )
+    if not literal:
+        plan.listed = {r["variable"] for r in per_var}
     if plan.copied or not literal:
         return plan
     by_var: dict[str, dict[str, str]] = {}
@@ -153,6 +156,26 @@ def _label_map(codes: dict[str, str]):
     return F.create_map(*kv)
 
 
+def _join_labels(texts: DataFrame, plan: TranslationPlan, types: dict[str, T.DataType]) -> DataFrame:
+    """Replace listed codes by their labels, one left join per column that lists any.
+
+    A code has one label, so rows never multiply and need no identifier.
+    """
+    labels = codebook_slice(plan.codebook, plan.table).where(
+        F.col("label").isNotNull() & (F.col("code") != F.lit(MISSING_CODE))
+    )
+    for c in plan.categorical:
+        if _norm(c) not in plan.listed:
+            continue
+        own = labels.where(F.col("variable") == F.lit(_norm(c))).select(
+            F.col("code").alias("_code"), F.col("label").alias("_label")
+        )
+        code = F.rtrim(F.col(c)) if isinstance(types[c], T.StringType) else F.col(c)
+        texts = texts.join(own, code == F.col("_code"), "left")
+        texts = texts.withColumn(c, F.coalesce("_label", F.col(c))).drop("_code", "_label")
+    return texts
+
+
 def apply_translation(df: DataFrame, plan: TranslationPlan) -> DataFrame:
     """Project ``df`` into its translated twin following ``plan``.
 
@@ -163,14 +186,12 @@ def apply_translation(df: DataFrame, plan: TranslationPlan) -> DataFrame:
     if plan.copied:
         cols = [c for c in df.columns if c != ROW_ID] + [ROW_ID]
         return df.select(*cols)
-    if not plan.literal:
-        from tessera.operators.reshape import translate_long_form_plan
-
-        return translate_long_form_plan(df, plan)
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     # Code texts are computed in their own projection, so the label lookup
     # and its fallback read one value instead of repeating the conversion.
     texts = code_texts(df.select(ROW_ID, plan.key, *plan.categorical, *plan.numeric), plan.categorical)
+    if not plan.literal:
+        texts = _join_labels(texts, plan, types)
     out = [F.col(ROW_ID), F.col(plan.key)]
     for c in plan.categorical:
         text = F.col(c)
@@ -218,7 +239,7 @@ def label_coverage(df: DataFrame, plan: TranslationPlan) -> DataFrame:
     if not cats:
         return spark.createDataFrame([], schema)
     if not plan.literal:
-        from tessera.operators.reshape import BROADCAST_CODES, unpivot_responses
+        from tessera.operators.reshape import unpivot_responses
 
         long = unpivot_responses(with_row_id(df), cats, plan.key)
         labels = (
@@ -226,8 +247,6 @@ def label_coverage(df: DataFrame, plan: TranslationPlan) -> DataFrame:
             .where(F.col("label").isNotNull() & (F.col("code") != F.lit(MISSING_CODE)))
             .select(F.col("variable").alias("_v"), F.col("code").alias("_c"), F.lit(True).alias("_hit"))
         )
-        if labels.count() <= BROADCAST_CODES:
-            labels = F.broadcast(labels)
         marked = long.join(
             labels,
             (norm_name(long["Variable"]) == F.col("_v")) & (F.rtrim(long["Response"]) == F.col("_c")),

@@ -30,7 +30,7 @@ from tessera.operators.clean import add_cycle, conform_schema, strip_line_breaks
 from tessera.operators.manifest import build_exclusions, canonical_name, filter_manifest, load_errors
 from tessera.operators.translate import ROW_ID, detect_key
 from tessera.sources.fetches import latest_complete_fetches, latest_file_versions
-from tessera.sources.xpt import decode_to_maps
+from tessera.sources.xpt import STAGED_SCHEMA, decode_to_maps
 from tessera.plans.concurrent import run_each
 from tessera.warehouse import Warehouse
 
@@ -70,7 +70,8 @@ def stage_files(
 
 
 def read_store(wh: Warehouse) -> DataFrame:
-    return wh.spark.read.parquet(wh.path(STORE_LAYER, STORE_TABLE))
+    # With its schema given, a store without any file reads as empty.
+    return wh.spark.read.schema(f"{STAGED_SCHEMA}, SourceKey string").parquet(wh.path(STORE_LAYER, STORE_TABLE))
 
 
 @dataclass
@@ -150,6 +151,14 @@ def variable_inventory(store: DataFrame) -> DataFrame:
     )
 
 
+def add_or_replace(wh: Warehouse, rows: DataFrame, table: str, add: bool) -> None:
+    """Store a metadata table; a resumed run adds only rows that it does not hold yet."""
+    if add and table in wh.tables("Metadata"):
+        wh.write(rows.subtract(wh.read("Metadata", table)), "Metadata", table, mode="append")
+    else:
+        wh.write(rows, "Metadata", table)
+
+
 def ingest_survey_files(
     spark: SparkSession,
     manifest: DataFrame,
@@ -186,7 +195,7 @@ def ingest_survey_files(
             ["DataType", "FileUrl"],
             "left_semi",
         )
-        wh.write(errors, "Metadata", "DownloadErrors")
+        add_or_replace(wh, errors, "DownloadErrors", add=skip_existing)
         static = exclusions.where(F.col("Reason") != F.lit("Limited Access"))
         limited = exclusions.where(F.col("Reason") == F.lit("Limited Access")).select("TableName")
         wh.write(build_exclusions(static, limited), "Metadata", "ExcludedTables")
@@ -195,8 +204,7 @@ def ingest_survey_files(
             return spark.createDataFrame([], "TableName string, files_read int, rows long, columns int")
         stage_files(wh, latest_complete_fetches(fetches), files)
         store = read_store(wh).where(F.col("TableName").isin(tables))
-        inv_mode = "append" if skip_existing else "overwrite"
-        wh.write(variable_inventory(store), "Metadata", "VariableInventory", mode=inv_mode)
+        add_or_replace(wh, variable_inventory(store), "VariableInventory", add=skip_existing)
         return write_raw_tables(spark, wh, store, sorted(tables), manifest)
     finally:
         files.unpersist()

@@ -17,7 +17,20 @@ from tessera.functions.text import code_texts, quote_ident
 
 
 def scan_tsv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = False) -> DataFrame:
-    """Read tab-separated text into ``schema`` by position."""
+    """Read tab-separated text into ``schema`` by position, one row per line.
+
+    A line with another number of fields than the schema fails the job.
+    """
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not header:
+        # The CSV reader would drop lines whose fields are all empty.
+        fields = F.split(F.regexp_replace("value", "\r$", ""), "\t", -1)
+        wrong = F.raise_error(F.lit(f"a line does not have {len(schema)} fields")).cast("array<string>")
+        lines = spark.read.option("lineSep", "\n").text(path).select(fields.alias("f"))
+        lines = lines.select(F.when(F.size("f") == len(schema), F.col("f")).otherwise(wrong).alias("f"))
+        return lines.select(
+            *[F.nullif(F.col("f")[i], F.lit("")).cast(f.dataType).alias(f.name) for i, f in enumerate(schema)]
+        )
     return (
         spark.read.option("sep", "\t")
         .option("header", header)

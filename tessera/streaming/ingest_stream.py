@@ -21,13 +21,15 @@ from tessera.warehouse import Warehouse
 FETCH_SCHEMA = "DataURL string, fetched_at timestamp, content binary"
 
 
-def _applied(wh: Warehouse) -> DataFrame | None:
+def _applied(wh: Warehouse, batch_id: int) -> DataFrame | None:
+    """The latest fetch applied per file by other batches; a replayed batch must not find itself."""
     path = wh.path("_files", "applied")
     fs, p = wh._fs(path)
     if not fs.exists(p):
         return None
     return (
         wh.spark.read.parquet(path)
+        .where(F.col("batch") != batch_id)
         .groupBy("DataURL")
         .agg(F.max("fetched_at").alias("applied_at"))
     )
@@ -52,7 +54,7 @@ def apply_fetch_batch(
             .agg(F.max("fetched_at").alias("fetched_at"))
             .join(files.select("DataURL").distinct(), "DataURL", "left_semi")
         )
-        applied = _applied(wh)
+        applied = _applied(wh, batch_id)
         if applied is not None:
             latest = latest.join(applied, "DataURL", "left").where(
                 F.col("applied_at").isNull() | (F.col("fetched_at") > F.col("applied_at"))

@@ -98,6 +98,16 @@ def test_long_form_fallback_when_codes_exceed_limit(raw, codebook):
     assert sorted((tuple(r) for r in rows), key=lambda r: r[0]) == EXPECTED
 
 
+def test_joined_labels_equal_projection_on_shuffled_rows(spark, medium):
+    df = spark.read.parquet(f"{medium}/diabetes_survey.parquet").repartition(4)
+    cb = spark.read.parquet(f"{medium}/codebook.parquet")
+    joined, direct = (
+        translate_table(df, cb, "DIQ", max_literal_codes=n).drop("RowId") for n in (2, 20000)
+    )
+    assert joined.columns == direct.columns
+    assert joined.exceptAll(direct).isEmpty() and direct.exceptAll(joined).isEmpty()
+
+
 def test_projection_plan_has_no_shuffle_or_python(spark, small):
     df = spark.read.parquet(f"{small}/dietary_foods.parquet")
     cb = spark.read.parquet(f"{small}/codebook.parquet")
