@@ -271,11 +271,11 @@ def demanded() -> Column:
     return F.greatest(F.least("x.need", "y.need"), overlap() - F.greatest(*rest)) + overlap() * 0
 
 
-def open_prefixes(index: DataFrame, links: DataFrame | None) -> DataFrame:
+def open_prefixes(index: DataFrame, components: DataFrame | None) -> DataFrame:
     """``(shingle, place, x)`` for shingles that nodes of several components have in their prefixes."""
     component = F.col("node")
-    if links is not None:
-        index = index.join(connect(links), "node", "left")
+    if components is not None:
+        index = index.join(components, "node", "left")
         component = F.coalesce("component", "node")
     within = Window.partitionBy("shingle")
     placed = index.select("shingle", "place", F.struct("node", "size", "need", component.alias("component")).alias("x"))
@@ -337,13 +337,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .withColumn("n", F.count("*").over(per_shingle)).where("n > 1").drop("n")
     )
     index = stored(index, "prefixes")
-    links, prefixes = None, open_prefixes(index, None)
+    components, prefixes = None, open_prefixes(index, None)
     for turn in range(TURNS):
-        found = stored(similar(stored(one_candidate_each(prefixes, turn), "candidates"), texts), "found-links")
-        links = found if links is None else links.union(found)
-        prefixes = open_prefixes(index, links)
-    found = similar(stored(all_candidates(prefixes), "candidates"), texts)
-    components = connect(links.union(found))
+        found = similar(stored(one_candidate_each(prefixes, turn), "candidates"), texts)
+        components = connect(found, components)
+        prefixes = open_prefixes(index, components)
+    components = connect(similar(stored(all_candidates(prefixes), "candidates"), texts), components)
     return (
         of_node.join(components, "node", "left")
         .select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "node").alias("component_id"))

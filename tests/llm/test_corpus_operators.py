@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import (
+    components,
     decontamination,
     language_id,
     license_scan,
@@ -67,6 +68,16 @@ def test_ablations_count_what_only_one_rule_rejects(spark):
     assert got == {"few_words": (2, 1), "repeated_windows": (3, 2)}
 
 
+def test_components_of_chains_stars_and_loops(spark):
+    chain, star = [(i, i + 1) for i in range(1, 40)], [(100 + i, 190) for i in range(60)]
+    links = spark.createDataFrame([*chain, *star, (300, 300), (7, 7), (190, 100)], "a long, b long")
+    got = {(r.node, r.component) for r in components.connect(links).collect()}
+    assert got == {(i, 1) for i in range(1, 41)} | {(100 + i, 100) for i in range(60)} | {(190, 100)}
+    joined = components.connect(spark.createDataFrame([(40, 150)], "a long, b long"), components.connect(links))
+    assert {r.component for r in joined.collect()} == {1}
+    assert components.connect(links.where("a = b")).isEmpty()
+
+
 def test_near_duplicates_equal_brute_force(spark, texts):
     sets = {}
     for key, text in texts:
