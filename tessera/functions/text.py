@@ -174,7 +174,7 @@ ARRAY_CONVERSION_FROM = 16
 
 
 def _is_fractional(dtype: T.DataType) -> bool:
-    return isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType))
+    return isinstance(dtype, (T.DoubleType, T.FloatType))
 
 
 def code_texts(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -211,13 +211,28 @@ def code_texts(df: DataFrame, columns: list[str]) -> DataFrame:
     return staged.select(*out)
 
 
+def decimal_text(c: Column, dtype: T.DecimalType) -> Column:
+    """All digits of a decimal, without an exponent or trailing zeros after the point."""
+    if not dtype.scale:
+        return c.cast("string")
+    # A fixed number of places keeps very small values out of scientific notation.
+    digits = F.replace(F.format_number(c, dtype.scale), F.lit(","), F.lit(""))
+    return F.regexp_replace(digits, r"\.?0+$", "")
+
+
 def code_text(c: Column | str, dtype: T.DataType) -> Column:
-    """The code a cell stands for, as text: strings as they are, numbers by :func:`number_text`."""
+    """The code a cell stands for, as text.
+
+    Strings stay as they are, doubles follow :func:`number_text`, decimals keep all
+    digits, and dates and timestamps read as Spark prints and parses them.
+    """
     name = c if isinstance(c, str) else None
     c = _col(c)
     if isinstance(dtype, T.StringType):
         return c
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)):
+    if isinstance(dtype, T.DecimalType):
+        return decimal_text(c, dtype)
+    if not _is_fractional(dtype):
         return c.cast("string")
     return number_text(name if name is not None else c)
 

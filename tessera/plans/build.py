@@ -158,13 +158,15 @@ def build_warehouse(
     variable_descriptions: DataFrame,
     term_mappings: DataFrame,
     landed: dict[str, DataFrame] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Ingest, load metadata and mappings, translate every raw table, then audit.
 
     ``landed`` are survey tables already landed (stored in the raw layer
     with a RowId first). Returns ``(layer, table_name, rows, build_status)``
     for every stored table; ``build_status`` is ``failed`` when any fatal
-    audit violation exists. Tables are written either way.
+    audit violation exists. Tables are written either way; with ``strict`` such a
+    violation then raises :class:`~tessera.operators.audit.AuditFailure`.
     """
     if landed:
         stage_raw(wh, landed)
@@ -174,7 +176,7 @@ def build_warehouse(
     wh.write(load_ontology_mappings(term_mappings), "Ontology", "VariableMappings")
     translate_all(spark, wh, raw, codebook)
     translated = translated_tables(wh)
-    found = audit_warehouse(spark, raw, translated, codebook, table_descriptions, exclusions, wh)
+    found = audit_warehouse(spark, raw, translated, codebook, table_descriptions, exclusions, wh, strict)
     failed = found.where(F.col("fatal")).limit(1).count() > 0
     status = "failed" if failed else "passed"
     stored = {}

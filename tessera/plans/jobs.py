@@ -425,8 +425,11 @@ def audit_schema_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.audit_schema_contract(spark, cat, build.EXPECTED_COLUMNS)
 
 
-def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole build: ingest, metadata, mappings, translation, audits."""
+def build_warehouse(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """The whole build: ingest, metadata, mappings, translation, audits.
+
+    With ``strict``, a fatal audit violation raises an error after all tables are written.
+    """
     wh = Warehouse.fresh(spark)
     m, x, e = _ingest_inputs(spark, source_dir)
     return build.build_warehouse(
@@ -440,6 +443,7 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
         _t(spark, source_dir, "variable_descriptions"),
         _t(spark, source_dir, "term_mappings"),
         landed=_landed(spark, source_dir),
+        strict=strict,
     )
 
 

@@ -128,3 +128,24 @@ def test_stream_restart_resumes_from_saved_progress(spark):
     assert _tables(wh) == _tables(full)
     applied = spark.read.parquet(wh.path("_files", "applied"))
     assert applied.count() == applied.select("DataURL").distinct().count()
+
+
+def test_replayed_batch_and_older_fetch_change_nothing(spark):
+    m, x, e = _inputs(spark)
+    wh = Warehouse.fresh(spark, "replay")
+    newer = x.where("DataURL = 'u/a1' AND fetched_at > '2026-01-02'")
+    content = write_xpt("BPQX", [("SEQN", "num", 8), ("BPQ020", "num", 8)], [(99.0, 1.0)])
+    older = spark.createDataFrame([("u/a1", dt.datetime(2025, 12, 1), bytearray(content))], x.schema)
+    ingest_stream.apply_fetch_batch(spark, wh, newer, 0, m, e)
+    before = _tables(wh)
+    assert len(before["BPQX"]) == 2
+    ingest_stream.apply_fetch_batch(spark, wh, newer, 0, m, e)
+    ingest_stream.apply_fetch_batch(spark, wh, older, 1, m, e)
+    assert _tables(wh) == before
+
+
+def test_no_readable_file_gives_an_empty_report(spark):
+    m, x, e = _inputs(spark)
+    wh = Warehouse.fresh(spark, "unreadable")
+    assert ingest.ingest_survey_files(spark, m, x.where("DataURL = 'u/x'"), e, wh).count() == 0
+    assert ("BROKEN", "u/x", "error") in {tuple(r) for r in wh.read("Metadata", "DownloadErrors").collect()}

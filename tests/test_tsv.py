@@ -1,3 +1,6 @@
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
 from tessera.sources import tsv
@@ -18,6 +21,19 @@ def test_round_trip(spark, warehouse):
     assert tsv.read_lines(spark, path).count() == 6
 
 
+def test_every_type_and_empty_rows_read_back(spark, warehouse):
+    schema = "D decimal(30,10), W decimal(20,0), T timestamp, A date, B boolean, F float, S string"
+    row = (Decimal("12345678901234567.89"), Decimal(100), dt.datetime(2026, 1, 2, 3, 4, 5, 678900), dt.date(2026, 1, 2), True, 0.5, "x")
+    small = (Decimal("-0.0000000001"), Decimal(0), dt.datetime(1969, 12, 31), dt.date(1900, 3, 1), False, -2.0, " ")
+    df = spark.createDataFrame([row, small, (Decimal("0"), *row[1:]), (None,) * 7], schema)
+    path = warehouse.path("_export", "types.tsv")
+    tsv.sink_tsv(df, path)
+    lines = {r.line.split("\t")[0] for r in tsv.read_lines(spark, path).collect()}
+    assert lines == {"12345678901234567.89", "-0.0000000001", "0", ""}
+    back = tsv.scan_tsv(spark, path, schema)
+    assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
+
+
 def test_unrepresentable_value_fails(spark, warehouse):
     df = spark.createDataFrame([(1, "tab\there")], "SEQN long, T string")
     with pytest.raises(Exception):
