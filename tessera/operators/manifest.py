@@ -67,12 +67,16 @@ def build_exclusions(static: DataFrame, limited: DataFrame) -> DataFrame:
     )
 
 
-def manifest_load_plan(manifest: DataFrame, exclusions: DataFrame, fetches: DataFrame) -> DataFrame:
+def manifest_load_plan(
+    manifest: DataFrame, exclusions: DataFrame, fetches: DataFrame, invert: bool = False
+) -> DataFrame:
     """Which files each canonical table reads after exclusions, and whether each is readable.
 
+    Inverted, the plan covers the excluded tables instead.
+
     ``fetches`` is the per-file summary of :func:`tessera.sources.fetches.latest_file_versions`.
     """
-    kept = filter_manifest(manifest, exclusions)
+    kept = filter_manifest(manifest, exclusions, invert)
     plan = kept.groupBy(canonical_name("Table").alias("TableName"), "DataURL").agg(
         F.count_distinct("Table").cast("int").alias("spellings"), F.max("Years").alias("Years")
     )
@@ -82,10 +86,12 @@ def manifest_load_plan(manifest: DataFrame, exclusions: DataFrame, fetches: Data
     )
 
 
-def load_errors(manifest: DataFrame, exclusions: DataFrame, fetches: DataFrame) -> DataFrame:
+def load_errors(
+    manifest: DataFrame, exclusions: DataFrame, fetches: DataFrame, invert: bool = False
+) -> DataFrame:
     """The download-error log: kept files with no complete fetch, as (DataType, FileUrl, Error)."""
     return (
-        manifest_load_plan(manifest, exclusions, fetches)
+        manifest_load_plan(manifest, exclusions, fetches, invert)
         .where(~F.col("readable"))
         .select(
             F.col("TableName").alias("DataType"),

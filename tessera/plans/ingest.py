@@ -38,10 +38,10 @@ STORE_LAYER = "_files"
 STORE_TABLE = "store"
 
 
-def kept_files(manifest: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Distinct ``(TableName, DataURL)`` of manifest rows that survive the exclusions."""
+def kept_files(manifest: DataFrame, exclusions: DataFrame, invert: bool = False) -> DataFrame:
+    """Distinct ``(TableName, DataURL)`` of manifest rows that survive the exclusions, or inverted, that do not."""
     return (
-        filter_manifest(manifest, exclusions)
+        filter_manifest(manifest, exclusions, invert)
         .select(canonical_name("Table").alias("TableName"), "DataURL")
         .distinct()
     )
@@ -152,7 +152,7 @@ def variable_inventory(store: DataFrame) -> DataFrame:
 
 
 def add_or_replace(wh: Warehouse, rows: DataFrame, table: str, add: bool) -> None:
-    """Store a metadata table; a resumed run adds only rows that it does not hold yet."""
+    """Store a metadata table, or add the rows that it does not hold yet."""
     if add and table in wh.tables("Metadata"):
         wh.write(rows.subtract(wh.read("Metadata", table)), "Metadata", table, mode="append")
     else:
@@ -167,6 +167,7 @@ def ingest_survey_files(
     wh: Warehouse,
     skip_existing: bool = False,
     only: list[str] | None = None,
+    excluded: bool = False,
 ) -> DataFrame:
     """Load every non-excluded manifest table into one raw table per canonical name.
 
@@ -175,27 +176,30 @@ def ingest_survey_files(
     and the exclusion list ``Metadata.ExcludedTables``. With
     ``skip_existing`` a table whose raw table is already committed is neither
     read nor rewritten, so an interrupted ingest can resume. ``only``
-    restricts the run to the named canonical tables.
+    restricts the run to the named canonical tables. With ``excluded`` the run
+    loads the tables that the exclusions leave out, and adds to the warehouse
+    and logs of an earlier run.
 
     Returns ``(TableName, files_read, rows, columns)`` for the tables written
     in this run.
     """
-    files = kept_files(manifest, exclusions)
+    files = kept_files(manifest, exclusions, invert=excluded)
     if only is not None:
         files = files.where(F.col("TableName").isin(list(only)))
     if skip_existing:
         done = wh.tables("Raw")
         if done:
             files = files.where(~F.col("TableName").isin(done))
+    add = skip_existing or excluded
     files = files.cache()
     try:
         versions = latest_file_versions(fetches)
-        errors = load_errors(manifest, exclusions, versions).join(
+        errors = load_errors(manifest, exclusions, versions, invert=excluded).join(
             files.select(F.col("TableName").alias("DataType"), F.col("DataURL").alias("FileUrl")),
             ["DataType", "FileUrl"],
             "left_semi",
         )
-        add_or_replace(wh, errors, "DownloadErrors", add=skip_existing)
+        add_or_replace(wh, errors, "DownloadErrors", add=add)
         static = exclusions.where(F.col("Reason") != F.lit("Limited Access"))
         limited = exclusions.where(F.col("Reason") == F.lit("Limited Access")).select("TableName")
         wh.write(build_exclusions(static, limited), "Metadata", "ExcludedTables")
@@ -204,7 +208,7 @@ def ingest_survey_files(
             return spark.createDataFrame([], "TableName string, files_read int, rows long, columns int")
         stage_files(wh, latest_complete_fetches(fetches), files)
         store = read_store(wh).where(F.col("TableName").isin(tables))
-        add_or_replace(wh, variable_inventory(store), "VariableInventory", add=skip_existing)
+        add_or_replace(wh, variable_inventory(store), "VariableInventory", add=add)
         return write_raw_tables(spark, wh, store, sorted(tables), manifest)
     finally:
         files.unpersist()

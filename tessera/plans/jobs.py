@@ -250,10 +250,12 @@ def strip_line_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return _one_ingested(spark, source_dir, "PAQX").select("SEQN", "PAQ_TXT")
 
 
-def ingest_survey_files(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def ingest_survey_files(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, excluded: bool = False
+) -> DataFrame:
     """Load every kept manifest table from its transport files into the raw layer."""
     m, x, e = _ingest_inputs(spark, source_dir)
-    return ingest.ingest_survey_files(spark, m, x, e, _wh(spark, warehouse))
+    return ingest.ingest_survey_files(spark, m, x, e, _wh(spark, warehouse), excluded=excluded)
 
 
 def variable_inventory(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -149,3 +149,20 @@ def test_no_readable_file_gives_an_empty_report(spark):
     wh = Warehouse.fresh(spark, "unreadable")
     assert ingest.ingest_survey_files(spark, m, x.where("DataURL = 'u/x'"), e, wh).count() == 0
     assert ("BROKEN", "u/x", "error") in {tuple(r) for r in wh.read("Metadata", "DownloadErrors").collect()}
+
+
+def test_excluded_tables_are_added_on_request(spark):
+    m, x, e = _inputs(spark)
+    m = m.union(spark.createDataFrame([("PAXMZ", "2001", None, "u/lost", None)], MANIFEST))
+    wh = Warehouse.fresh(spark, "excluded")
+    ingest.ingest_survey_files(spark, m, x, e, wh)
+    before = _tables(wh)
+    report = [tuple(r) for r in ingest.ingest_survey_files(spark, m, x, e, wh, excluded=True).collect()]
+    assert report == [("PAXMQ", 1, 2, 2)]
+    after = _tables(wh)
+    assert after.pop("PAXMQ") == [(4, 55.0), (5, 40.5)]
+    assert after == before
+    errors = sorted(tuple(r) for r in wh.read("Metadata", "DownloadErrors").collect())
+    assert errors == [("BROKEN", "u/never", "error"), ("BROKEN", "u/x", "error"), ("PAXMZ", "u/lost", "error")]
+    inventory = [tuple(r) for r in wh.read("Metadata", "VariableInventory").collect()]
+    assert len(inventory) == len(set(inventory)) and {("SEQN", "PAXMQ"), ("SEQN", "BPQX")} <= set(inventory)
