@@ -35,3 +35,17 @@ def load_ontology_tables(spark: SparkSession, folder: str) -> dict[str, DataFram
             .csv(f"{folder.rstrip('/')}/{name}")
         )
     return out
+
+
+def load_mapping_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """One table per mapping file (TSV with a header) of ``folder``, named by file stem.
+
+    All columns are text and ``Table`` is renamed ``TableName``. Lines may end in LF or
+    CR LF. Subfolders, such as one of variables without a mapping, are not read.
+    """
+    return {
+        name.removesuffix(".tsv"): spark.read.option("sep", "\t").option("header", True)
+        .csv(f"{folder.rstrip('/')}/{name}").withColumnRenamed("Table", "TableName")
+        for name in list_files(spark, folder)
+        if name.endswith(".tsv")
+    }
