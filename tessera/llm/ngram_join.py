@@ -13,10 +13,15 @@ The steps, none of which lists the pairs of a group of copies:
 2. Prefixes are indexed by shingle, and shingles of one node alone are dropped.
 3. Every node is compared with one other that it shares much with. This joins most
    groups of near copies into components, by one link per copy. It is done twice,
-   with different partners.
+   with different partners, and again while many pairs remain and it settles them.
+   Nodes that share too little with all others together to link with any are done.
 4. Nodes that share enough of their prefixes and are still apart are compared. All
    links missed by step 3 either lie inside a component or are found here.
 
+A shingle that very many documents hold is never gathered in one task: counts and
+minima are combined before the shuffle, and its pairs are listed in cells of bounded
+size.
+
 How common a shingle is only decides the order, so an estimate is enough: tasks
 report shingles that repeat within a block of documents. A bounded number of the most
 common ones travels to the tasks; the result does not depend on it.
@@ -50,8 +55,14 @@ COMMON = 1 << 19
 # Longest extension of a prefix, and the cost of a comparison in index entries read.
 EXTENSION = 12
 COMPARISON = 30
-# Turns of single comparisons before all remaining candidates are compared.
-TURNS = 2
+# Least turns of single comparisons before all remaining candidates are compared. More
+# follow while there are over FEW pairs to list per index entry and a turn settles a
+# tenth of them.
+TURNS, FEW = 2, 20
+# Documents that hold a shingle surely shared, whose entries need not meet to be counted.
+HOT = 1000
+# Nodes on each side of a cell of pairs.
+CELL = 1000
 # Bits of the sketch that tells which texts a comparison needs.
 SKETCH = 1 << 22
 
@@ -173,8 +184,8 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles[order], found["n"].to_numpy(np.int64)[order]
 
 
-def prefix(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
-    """A set's prefix and the number of its shingles that a similar document shares at least."""
+def prefix(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int, np.ndarray]:
+    """A set's prefix, the number of its shingles that a similar document shares at least, and which are hot."""
     n = len(shingles)
     if len(common):
         at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
@@ -189,32 +200,35 @@ def prefix(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> tupl
     overlap = -(-2 * SHARED * n // (SHARED + OF))
     entries = np.cumsum(others)[n - overlap + longer - 1]
     need = int(longer[np.argmin(entries * (1 + COMPARISON / longer))])
-    return shingles[: n - least + need], need
+    size = n - least + need
+    return shingles[:size], need, others[:size] >= HOT
 
 
 def prefix_index(docs: DataFrame, common: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """``(shingle, id, need, place)`` for the prefix of every distinct set that a task meets."""
+    """``(shingle, hot, id, need, place)`` for the prefix of every distinct set that a task meets."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
         for ids, sets in set_batches(batches):
-            rows, parts, needs = [], [np.zeros(0, np.uint64)], []
+            rows, parts, needs, hot = [], [np.zeros(0, np.uint64)], [], [np.zeros(0, bool)]
             for row, s in enumerate(sets):
                 if len(s) and (key := hashlib.blake2b(s.tobytes(), digest_size=16).digest()) not in seen:
                     seen.add(key)
-                    part, need = prefix(s, common, counts)
+                    part, need, often = prefix(s, common, counts)
                     rows.append(row)
                     parts.append(part)
                     needs.append(need)
+                    hot.append(often)
             sizes = [len(p) for p in parts[1:]]
             yield pa.record_batch({
                 "shingle": pa.array(np.concatenate(parts).view(np.int64)),
+                "hot": pa.array(np.concatenate(hot)),
                 "id": ids.take(pa.array(np.repeat(np.array(rows, np.int64), sizes))),
                 "need": pa.array(np.repeat(np.array(needs, np.int32), sizes)),
                 "place": pa.array(np.concatenate([np.zeros(0, np.int32), *(np.arange(n, dtype=np.int32) for n in sizes)])),
             })
 
-    return docs.mapInArrow(index, "shingle long, id long, need int, place int")
+    return docs.mapInArrow(index, "shingle long, hot boolean, id long, need int, place int")
 
 
 def needed_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -271,46 +285,106 @@ def demanded() -> Column:
     return F.greatest(F.least("x.need", "y.need"), overlap() - F.greatest(*rest)) + overlap() * 0
 
 
+def shared_only(index: DataFrame, holder: str) -> DataFrame:
+    """``index`` without shingles that stand in it once. Hot ones are shared anyway and stay spread by ``holder``."""
+    together = Window.partitionBy("shingle", F.when(F.col("hot"), F.col(holder)))
+    return index.withColumn("n", F.count("*").over(together)).where("hot OR n > 1").drop("n")
+
+
 def open_prefixes(index: DataFrame, components: DataFrame | None) -> DataFrame:
     """``(shingle, place, x)`` for shingles that nodes of several components have in their prefixes."""
     component = F.col("node")
     if components is not None:
         index = index.join(components, "node", "left")
         component = F.coalesce("component", "node")
-    within = Window.partitionBy("shingle")
     placed = index.select("shingle", "place", F.struct("node", "size", "need", component.alias("component")).alias("x"))
-    placed = placed.withColumn("_lo", F.min("x.component").over(within)).withColumn("_hi", F.max("x.component").over(within))
-    return stored(placed.where("_lo != _hi").select("shingle", "place", "x"), "open-prefixes")
+    ends = placed.groupBy("shingle").agg(F.min("x.component").alias("lo"), F.max("x.component").alias("hi"))
+    return stored(placed.join(ends.where("lo != hi").select("shingle"), "shingle", "left_semi"), "open-prefixes")
 
 
 def one_candidate_each(prefixes: DataFrame, turn: int) -> DataFrame:
     """For each node, the one it shares most with among the first node of each shingle.
 
-    Which node is first changes by turn. As not every shared shingle has the same
-    first node, half of the demanded shingles are enough here.
+    Which node is first changes by turn. Every second turn after the usual ones prefers
+    nodes with few shingles of their own: in a group of edited copies, these are nearest
+    to the original. As not every shared shingle has the same first node, half of the
+    demanded shingles are enough here.
     """
-    order = F.xxhash64("x.node", F.lit(turn)) if turn else F.col("x.node")
-    first = F.min(F.struct(order.alias("order"), "x")).over(Window.partitionBy("shingle"))
+    order, placed = F.xxhash64("x.node", F.lit(turn)) if turn else F.col("x.node"), prefixes
+    if turn >= TURNS and (turn - TURNS) % 2 == 0:
+        held = prefixes.groupBy(F.col("x.node").alias("node")).agg(F.count("*").alias("held"))
+        placed = prefixes.join(held, F.col("x.node") == F.col("node"))
+        own = F.ceil(F.col("x.size") * (OF - SHARED) / OF) + F.col("x.need") - F.col("held")
+        order = F.struct(own.alias("own"), order.alias("drawn"))
+    firsts = placed.groupBy("shingle").agg(F.min(F.struct(order.alias("order"), "x")).alias("first"))
     return (
-        prefixes.withColumn("y", first["x"]).where("x.component != y.component")
+        prefixes.join(firsts.select("shingle", F.col("first.x").alias("y")), "shingle").where("x.component != y.component")
         .groupBy("x", "y").agg(F.count("*").alias("n")).where(2 * F.col("n") >= demanded())
         .groupBy(F.col("x.node").alias("a")).agg(F.max(F.struct("n", F.col("y.node").alias("b"))).alias("best"))
         .select("a", "best.b")
     )
 
 
+def early() -> Column:
+    """Whether a shingle stands in the parts of both prefixes that are enough for the sizes of ``x`` and ``y``."""
+    need = F.least("x.need", "y.need")
+    return (F.col("place") < F.col("x.size") - overlap() + need) & (F.col("place_y") < F.col("y.size") - overlap() + need)
+
+
+def able_to_link(prefixes: DataFrame) -> DataFrame:
+    """``(node)`` for nodes that may link with one of another component.
+
+    All nodes of one size and need are taken together, as if a single one held the
+    shingles of all. Who shares too little even with that one links with none of them.
+    """
+    kinds = prefixes.groupBy("shingle", F.struct("x.size", "x.need").alias("y")).agg(
+        F.min("place").alias("place_y"), F.min("x.component").alias("lo"), F.max("x.component").alias("hi")
+    )
+    return (
+        prefixes.join(kinds, "shingle").where("lo != x.component OR hi != x.component")
+        .groupBy("x", "y").agg(F.count("*").alias("n"), F.count_if(early()).alias("n_early"))
+        .where((F.col("n") >= demanded()) & (F.col("n_early") >= F.least("x.need", "y.need")))
+        .select("x.node").distinct()
+    )
+
+
+def shingle_groups(prefixes: DataFrame) -> DataFrame:
+    """Per shingle, how many nodes hold it (``n``), and the component with most of them (``most.n``, ``most.component``)."""
+    held = prefixes.groupBy("shingle", "x.component").agg(F.count("*").alias("n"))
+    return held.groupBy("shingle").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("most"))
+
+
+def pairs_to_list(prefixes: DataFrame) -> tuple[float, int]:
+    """How many pairs ``all_candidates`` has to list, and the entries of the index."""
+    # As doubles, which cannot overflow.
+    pairs = F.sum((F.col("n") - F.col("most.n")).cast("double") * F.col("n"))
+    return tuple(shingle_groups(prefixes).agg(F.coalesce(pairs, F.lit(0.0)), F.coalesce(F.sum("n"), F.lit(0))).first())
+
+
 def all_candidates(prefixes: DataFrame) -> DataFrame:
     """Pairs of nodes in different components that share as many prefix shingles as demanded.
 
-    For two given sizes, a part of both prefixes is enough to find the pair. Whole
-    prefixes are compared only for the pairs found.
+    Of each pair, one node at least is outside the shingle's largest component, so that
+    one is left out on one side. For two given sizes, a part of both prefixes is enough
+    to find the pair. Whole prefixes are compared only for the pairs found.
     """
-    need = F.least("x.need", "y.need")
+    parts = {"left": F.ceil((F.col("n") - F.col("most.n")) / CELL), "right": F.ceil(F.col("n") / CELL)}
+    grouped = prefixes.join(shingle_groups(prefixes), "shingle").where("n > most.n")
+
+    def dealt(own: str, other: str) -> list[Column]:
+        """A row's own part of its side, and all parts of the other side."""
+        return [F.pmod(F.xxhash64("x.node"), parts[own]).alias(own), F.explode(F.sequence(F.lit(0).cast("long"), parts[other] - 1)).alias(other)]
+
+    outside = grouped.where("x.component != most.component").select("shingle", "place", "x", *dealt("left", "right"))
+    everyone = grouped.select(
+        "shingle", F.col("place").alias("place_y"), F.col("x").alias("y"),
+        (F.col("x.component") == F.col("most.component")).alias("in_most"), *dealt("right", "left"),
+    )
     found = (
-        prefixes.join(prefixes.withColumnsRenamed({"x": "y", "place": "place_y"}), "shingle")
-        .where((F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component")))
-        .where((F.col("place") < F.col("x.size") - overlap() + need) & (F.col("place_y") < F.col("y.size") - overlap() + need))
-        .groupBy("x", "y").agg(F.count("*").alias("n")).where(F.col("n") >= need)
+        outside.join(everyone, ["shingle", "left", "right"])
+        .where((F.col("in_most") | (F.col("x.node") < F.col("y.node"))) & (F.col("x.component") != F.col("y.component")))
+        .where(early()).select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+        .groupBy("x", "y").agg(F.count("*").alias("n")).where(F.col("n") >= F.least("x.need", "y.need"))
     )
     lists = prefixes.groupBy(F.col("x.node").alias("node")).agg(F.collect_list("shingle").alias("shingles"))
     return (
@@ -329,19 +403,29 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     nodes = sets.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("node"))
     of_node = stored(sets.join(nodes, "digest", "left").select("id", "n_shingles", F.coalesce("node", "id").alias("node")), "nodes")
 
-    per_shingle = Window.partitionBy("shingle")
-    index = prefix_index(texts, *common_shingles(texts)).withColumn("n", F.count("*").over(per_shingle)).where("n > 1")
+    index = shared_only(prefix_index(texts, *common_shingles(texts)), "id")
     index = (
         index.join(of_node.select("id", "node", F.col("n_shingles").alias("size")).distinct(), "id")
-        .select("shingle", "node", "size", "need", "place").distinct()
-        .withColumn("n", F.count("*").over(per_shingle)).where("n > 1").drop("n")
+        .select("shingle", "hot", "node", "size", "need", "place").distinct()
     )
-    index = stored(index, "prefixes")
+    index = stored(shared_only(index, "node").drop("hot"), "prefixes")
     components, prefixes = None, open_prefixes(index, None)
-    for turn in range(TURNS):
+    turn, before = 0, float("inf")
+    while True:
         found = similar(stored(one_candidate_each(prefixes, turn), "candidates"), texts)
         components = connect(found, components)
         prefixes = open_prefixes(index, components)
+        turn += 1
+        if turn < TURNS:
+            continue
+        pairs, entries = pairs_to_list(prefixes)
+        if pairs > FEW * entries:
+            index = stored(index.join(able_to_link(prefixes), "node", "left_semi"), "prefixes")
+            prefixes = open_prefixes(index, components)
+            pairs, entries = pairs_to_list(prefixes)
+        if pairs <= FEW * entries or pairs > 0.9 * before:
+            break
+        before = pairs
     components = connect(similar(stored(all_candidates(prefixes), "candidates"), texts), components)
     return (
         of_node.join(components, "node", "left")

@@ -94,6 +94,43 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert len(set(component.values())) < len(sets)
 
 
+def test_a_large_group_of_edited_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up copies of one text, some edited too much to link with any other.
+    rng = np.random.default_rng(2)
+    original, rows = [f"w{i}" for i in range(200)], []
+    for key in range(1200):
+        words = list(original)
+        for at in rng.choice(200, rng.integers(1, 7), replace=False):
+            words[at] = f"edit{rng.integers(1 << 40)}"
+        rows.append((key, " ".join(words)))
+    names: dict[tuple, int] = {}
+    held = [[names.setdefault(tuple(w[i : i + 5]), len(names)) for i in range(196)] for w in (t.split() for _, t in rows)]
+    matrix = np.zeros((len(rows), len(names)), np.float32)
+    matrix[np.arange(len(rows))[:, None], held] = 1
+    both = matrix @ matrix.T
+    links = 4 * both >= 3 * (2 * 196 - both)
+    component = np.arange(len(rows))
+    while (lower := np.where(links, component, len(rows)).min(axis=1)).tolist() != component.tolist():
+        component = lower
+
+    listed = []
+    list_pairs = ngram_join.all_candidates
+
+    def counted(prefixes):
+        held: dict[int, list[int]] = {}
+        for r in prefixes.groupBy("shingle", "x.component").count().collect():
+            held.setdefault(r.shingle, []).append(r["count"])
+        # Pairs that have a node outside the shingle's largest component.
+        listed.append(sum((sum(n) - max(n)) * sum(n) for n in held.values()))
+        return list_pairs(prefixes)
+
+    monkeypatch.setattr(ngram_join, "all_candidates", counted)
+    got = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(table(spark, rows)).collect()}
+    assert got == dict(enumerate(component.tolist()))
+    assert len(set(component.tolist())) > 50
+    assert listed[0] < 1000 * len(rows)
+
+
 def test_token_counts_equal_the_library(spark):
     import tokenizers
 
