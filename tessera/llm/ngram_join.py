@@ -28,7 +28,9 @@ common ones travels to the tasks; the result does not depend on it.
 
 Defined results for odd input: texts without words, or null, have no shingles and
 link with nothing; a text of fewer than five words is one shingle; repeated rows are
-copies of each other and come out as often as they went in.
+copies of each other and come out as often as they went in. A document without a key
+belongs to the component of those with an equal set that have one, and is in none if
+there are none; it is not compared with others.
 """
 
 from __future__ import annotations
@@ -403,6 +405,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     nodes = sets.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("node"))
     of_node = stored(sets.join(nodes, "digest", "left").select("id", "n_shingles", F.coalesce("node", "id").alias("node")), "nodes")
 
+    # A task indexes one document of each set, which must have a key.
+    texts = texts.where("id IS NOT NULL")
     index = shared_only(prefix_index(texts, *common_shingles(texts)), "id")
     index = (
         index.join(of_node.select("id", "node", F.col("n_shingles").alias("size")).distinct(), "id")

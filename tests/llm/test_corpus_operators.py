@@ -131,6 +131,13 @@ def test_a_large_group_of_edited_copies_is_not_compared_pair_by_pair(spark, monk
     assert listed[0] < 1000 * len(rows)
 
 
+def test_documents_without_a_key_hide_no_near_copies(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(None, " ".join(words)), (5, " ".join(words)), (6, " ".join([*words, "more"])), (None, "of its own")]
+    got = ngram_join.near_duplicates(table(spark, rows).coalesce(1)).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 5), (5, 5), (6, 5)]
+
+
 def test_token_counts_equal_the_library(spark):
     import tokenizers
 
