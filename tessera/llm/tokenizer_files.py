@@ -58,11 +58,12 @@ def pieces(text: str, longest: int = LONG_TEXT) -> Iterator[str]:
     yield text[start:]
 
 
-def load_encoder(path: str) -> Encode:
+def load_encoder(path: str, plain: bool = False) -> Encode:
     """A function from a text to its token ids, as the file's library gives them.
 
     No begin or end tokens are added. Special strings inside a text are handled
-    as each library does by default: tokenizers gives them their own id.
+    as each library does by default: tokenizers gives them their own id. If ``plain``,
+    they are ordinary text.
     """
     if path.endswith(".model"):
         import sentencepiece
@@ -84,15 +85,42 @@ def load_encoder(path: str) -> Encode:
             model = tokenizers.Tokenizer.from_file(path)
             model.no_truncation()
             model.no_padding()
+            model.encode_special_tokens = plain
             return lambda text: np.asarray(model.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         byte = printable_bytes()
         ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
-
+    special_strings = {"disallowed_special": ()} if plain else {"allowed_special": "all"}
 
     def encode(text: str) -> np.ndarray:
-        ids = [encoding.encode_to_numpy(part, allowed_special="all") for part in pieces(text)]
+        ids = [encoding.encode_to_numpy(part, **special_strings) for part in pieces(text)]
         return ids[0] if len(ids) == 1 else np.concatenate(ids)
 
     return encode
+
+
+def load_token_bytes(path: str) -> list[bytes]:
+    """The bytes that each token id of a file stands for."""
+    if path.endswith(".model"):
+        import sentencepiece
+
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        names = model.id_to_piece(list(range(len(model))))
+        return [
+            bytes([int(name[1:-1], 16)]) if model.is_byte(i) else name.replace("\u2581", " ").encode()
+            for i, name in enumerate(names)
+        ]
+    if path.endswith(".tiktoken"):
+        with open(path, "rb") as f:
+            found = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, f)}
+    else:
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        if not plain_byte_bpe(spec):
+            raise ValueError(f"{path} does not hold byte-level tokens")
+        byte = printable_bytes()
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        found = {i: bytes(byte[c] for c in token) for token, i in spec["model"]["vocab"].items() if token not in special}
+        found |= {i: token.encode() for token, i in special.items()}
+    return [found.get(i, b"") for i in range(max(found) + 1)]
