@@ -72,7 +72,7 @@ def tokens_of(texts: list[bytes | None]) -> list[bytes]:
 
 def spelling_class(word: bytes) -> int:
     """Words with the same last letters and about the same length share a class."""
-    return crc32(word[-3:] + bytes([min(len(word), 12) // 3])) % SHARED
+    return crc32(word[-3:], len(word) // 4) % SHARED
 
 
 def count_words(docs: DataFrame, text: str) -> DataFrame:
