@@ -1,24 +1,18 @@
-"""Cleaning of decoded survey files: line breaks, types, unions and cycles."""
+"""Cleaning of decoded survey files: line breaks, types and cycles."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.text import KEY_PRIORITY, blank_to_null, number_text, strip_crlf
+from tessera.functions.text import KEY_PRIORITY, blank_to_null, strip_crlf
+from tessera.operators.translate import ROW_ID
 
 # Tables that carry the survey cycle of their source file as column ``years``.
 CYCLE_TABLES = ("DEMO",)
 
 
-def clean_text(c: Column) -> Column:
-    """Delete CR LF pairs and turn empty text into NULL."""
-    return blank_to_null(strip_crlf(c))
-
-
 def strip_line_breaks(df: DataFrame) -> DataFrame:
     """Delete every CR LF pair from all text columns; lone CR, LF and tabs stay."""
     return df.select(
@@ -33,12 +27,14 @@ def conform_schema(df: DataFrame, keys=KEY_PRIORITY) -> DataFrame:
     """Give a loaded table its stored types.
 
     Key columns become 64-bit integers, other numbers doubles (NaN as NULL),
-    text stays text with empty strings as NULL.
+    text stays text with empty strings as NULL. ``RowId`` stays as it is.
     """
     out = []
     for f in df.schema.fields:
         c = F.col(f.name)
-        if f.name in keys:
+        if f.name == ROW_ID:
+            e = c
+        elif f.name in keys:
             e = c.cast("double").cast("long") if not isinstance(f.dataType, T.StringType) else c.try_cast("double").cast("long")
         elif isinstance(f.dataType, T.StringType):
             e = blank_to_null(c)
@@ -51,32 +47,6 @@ def conform_schema(df: DataFrame, keys=KEY_PRIORITY) -> DataFrame:
     return df.select(*out)
 
 
-def harmonize_types(dfs: list[DataFrame]) -> list[DataFrame]:
-    """Turn a column that is text in any input into text in every input.
-
-    Numeric values become whole numbers or shortest exact decimals, so the
-    inputs can be unioned by name without a type clash.
-    """
-    text_cols = {
-        f.name for df in dfs for f in df.schema.fields if isinstance(f.dataType, T.StringType)
-    }
-    out = []
-    for df in dfs:
-        cols = []
-        for f in df.schema.fields:
-            c = F.col(f.name)
-            if f.name in text_cols and not isinstance(f.dataType, T.StringType):
-                c = number_text(c)
-            cols.append(c.alias(f.name))
-        out.append(df.select(*cols))
-    return out
-
-
-def union_files(dfs: list[DataFrame]) -> DataFrame:
-    """Bag union by column name; a column missing from an input is NULL there."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), harmonize_types(dfs))
-
-
 def add_cycle(
     rows: DataFrame,
     manifest: DataFrame,

@@ -10,19 +10,22 @@ The flow is one distributed decode and one write per table:
    partitioned by table and source file, holding one header row per file
    and one row per observation with values in two maps.
 4. Project each table's partition into its wide raw table (union by name,
-   types harmonised, text cleaned, key as a long, ``RowId`` assigned) and
-   write it.
+   types harmonised, text cleaned, key as a long) and write it.
 
 Because the store is partitioned by source file, a refetched file replaces
-exactly its own rows (dynamic partition overwrite), which is what the upsert
-and streaming ingests build on.
+exactly its own rows (dynamic partition overwrite), which is what the refresh,
+upsert and streaming ingests build on.
+
+A file gets a number when it is first loaded and keeps it. A row's ``RowId`` is made
+of that number and the record's place in the file, so it stays the same however often
+the table is rebuilt, and raw and translated rows go on matching.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import number_text_sql
@@ -32,10 +35,13 @@ from tessera.operators.translate import ROW_ID, detect_key
 from tessera.sources.fetches import latest_complete_fetches, latest_file_versions
 from tessera.sources.xpt import STAGED_SCHEMA, decode_to_maps
 from tessera.plans.concurrent import run_each
+from tessera.plans.translation import raw_tables, translate_missing
 from tessera.warehouse import Warehouse
 
 STORE_LAYER = "_files"
 STORE_TABLE = "store"
+# The column of a raw table that names each row's source file.
+SOURCE = "DataURL"
 
 
 def kept_files(manifest: DataFrame, exclusions: DataFrame, invert: bool = False) -> DataFrame:
@@ -47,9 +53,16 @@ def kept_files(manifest: DataFrame, exclusions: DataFrame, invert: bool = False)
     )
 
 
-def file_key(url) -> F.Column:
-    """Partition value of a source file: a digest of its ``DataURL``."""
-    return F.substring(F.sha2(F.col(url) if isinstance(url, str) else url, 256), 1, 24)
+def number_files(wh: Warehouse, files: DataFrame) -> DataFrame:
+    """``(DataURL, SourceKey)`` of all files seen so far; new ones get the next free numbers."""
+    urls = files.select("DataURL").distinct()
+    last = 0
+    if wh.exists(STORE_LAYER, "numbers"):
+        known = wh.read(STORE_LAYER, "numbers")
+        last = known.agg(F.max("SourceKey")).first()[0] or 0
+        urls = urls.join(known, "DataURL", "left_anti")
+    order = F.row_number().over(Window.orderBy("DataURL"))
+    return wh.write(urls.select("DataURL", (order + F.lit(last)).cast("long").alias("SourceKey")), STORE_LAYER, "numbers", "append")
 
 
 def stage_files(
@@ -59,27 +72,32 @@ def stage_files(
 
     Only partitions of the files written are replaced.
     """
-    chosen = fetches.join(files, "DataURL", "inner")
-    staged = decode_to_maps(chosen).withColumn("SourceKey", file_key("DataURL"))
+    chosen = fetches.join(files.join(number_files(wh, files), "DataURL"), "DataURL")
     (
-        staged.write.mode(mode)
+        decode_to_maps(chosen)
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("TableName", "SourceKey")
         .parquet(wh.path(STORE_LAYER, STORE_TABLE))
     )
 
 
+def stored_files(wh: Warehouse) -> DataFrame:
+    """``(TableName, DataURL, fetched_at)`` of each decoded file, those without records included."""
+    return read_store(wh).where("record = 0").select("TableName", "DataURL", "fetched_at")
+
+
 def read_store(wh: Warehouse) -> DataFrame:
     # With its schema given, a store without any file reads as empty.
-    return wh.spark.read.schema(f"{STAGED_SCHEMA}, SourceKey string").parquet(wh.path(STORE_LAYER, STORE_TABLE))
+    return wh.spark.read.schema(STAGED_SCHEMA).parquet(wh.path(STORE_LAYER, STORE_TABLE))
 
 
 @dataclass
 class TableShape:
-    """The union schema of one table over its files."""
+    """The union schema of one table over its files: each variable with its spellings."""
 
     table: str
-    variables: list[str]
+    variables: dict[str, list[str]]
     text: set[str]
     key: str | None
     files: int
@@ -89,18 +107,20 @@ def table_shapes(store: DataFrame, tables: list[str] | None = None) -> dict[str,
     """Union schemas from the header rows of the store (metadata only).
 
     Variables keep the order of their first position across files; a
-    variable that is text in any file is text.
+    variable that is text in any file is text. Names that differ only in case
+    are one variable.
     """
     h = store.where(F.col("record") == 0)
     if tables is not None:
         h = h.where(F.col("TableName").isin(tables))
     rows = (
         h.select("TableName", "DataURL", F.explode("header").alias("v"))
-        .groupBy("TableName", F.col("v.variable").alias("variable"))
+        .groupBy("TableName", F.upper("v.variable").alias("name"))
         .agg(
+            F.min("v.variable").alias("variable"),
+            F.sort_array(F.collect_set("v.variable")).alias("spellings"),
             F.min("v.ordinal").alias("ordinal"),
             F.bool_or("v.is_text").alias("is_text"),
-            F.count_distinct("DataURL").alias("files"),
         )
         .collect()
     )
@@ -114,13 +134,13 @@ def table_shapes(store: DataFrame, tables: list[str] | None = None) -> dict[str,
         by_table.setdefault(r["TableName"], []).append(r)
     for t, n in files.items():
         vs = sorted(by_table.get(t, []), key=lambda r: (r["ordinal"], r["variable"]))
-        names = [r["variable"] for r in vs]
-        shapes[t] = TableShape(t, names, {r["variable"] for r in vs if r["is_text"]}, detect_key(names), n)
+        names = {r["variable"]: r["spellings"] for r in vs}
+        shapes[t] = TableShape(t, names, {r["variable"] for r in vs if r["is_text"]}, detect_key(list(names)), n)
     return shapes
 
 
 def project_table(store: DataFrame, shape: TableShape, manifest: DataFrame | None = None) -> DataFrame:
-    """The wide raw table of one canonical table, with a fresh ``RowId``.
+    """The wide raw table of one canonical table, with ``RowId`` and the source file's ``DataURL``.
 
     Files are unioned by variable name. A variable that is text in any file
     is text, its numeric values written as whole numbers or shortest exact
@@ -130,15 +150,14 @@ def project_table(store: DataFrame, shape: TableShape, manifest: DataFrame | Non
     """
     rows = store.where((F.col("TableName") == F.lit(shape.table)) & (F.col("record") > 0))
     cols = []
-    for v in shape.variables:
-        num, txt = F.col("num")[v], F.col("txt")[v]
-        key = v.replace("\\", "\\\\").replace("'", "\\'")
-        e = F.coalesce(txt, number_text_sql(f"num['{key}']")) if v in shape.text else num
+    for v, spellings in shape.variables.items():
+        keys = [name.replace("\\", "\\\\").replace("'", "\\'") for name in spellings]
+        number, text = ("coalesce(" + ", ".join(f"{held}['{k}']" for k in keys) + ")" for held in ("num", "txt"))
+        e = F.coalesce(F.expr(text), number_text_sql(number)) if v in shape.text else F.expr(number)
         cols.append(e.alias(v))
-    df = conform_schema(strip_line_breaks(rows.select("DataURL", *cols)))
-    if manifest is not None:
-        df = add_cycle(df, manifest, shape.table)
-    return df.drop("DataURL").withColumn(ROW_ID, F.monotonically_increasing_id())
+    row_id = F.shiftleft("SourceKey", 32) + F.col("record")
+    df = conform_schema(strip_line_breaks(rows.select(row_id.alias(ROW_ID), SOURCE, *cols)))
+    return df if manifest is None else add_cycle(df, manifest, shape.table, SOURCE)
 
 
 def variable_inventory(store: DataFrame) -> DataFrame:
@@ -184,6 +203,9 @@ def ingest_survey_files(
     in this run.
     """
     files = kept_files(manifest, exclusions, invert=excluded)
+    if excluded and wh.exists(STORE_LAYER, "numbers"):
+        # Files that the earlier run loaded under the same table stay as they are.
+        files = files.join(stored_files(wh), ["TableName", "DataURL"], "left_anti")
     if only is not None:
         files = files.where(F.col("TableName").isin(list(only)))
     if skip_existing:
@@ -221,17 +243,27 @@ def write_raw_tables(
     tables: list[str],
     manifest: DataFrame | None = None,
 ) -> DataFrame:
-    """Project and write the raw tables of ``tables`` from the store; tables with no rows are skipped."""
+    """Project and write the raw tables of ``tables`` from the store.
+
+    Tables whose files have no rows any more are removed. A rewritten table loses its
+    translated twin, so translating what is missing brings the twin up to date.
+    """
     shapes = table_shapes(store, tables)
     counts = {
         r["TableName"]: r["n"]
         for r in store.where(F.col("record") > 0).groupBy("TableName").agg(F.count(F.lit(1)).alias("n")).collect()
     }
     todo = [t for t in tables if t in shapes and counts.get(t, 0) > 0]
+    for t in set(shapes) - set(todo):
+        # All files of the table are empty now; a landed table of that name stays.
+        if wh.exists("Raw", t) and SOURCE in wh.read("Raw", t).columns:
+            wh.remove("Raw", t)
+            wh.remove("Translated", t)
 
     def one(t: str) -> tuple:
         shape = shapes[t]
         wh.write(project_table(store, shape, manifest), "Raw", t)
+        wh.remove("Translated", t)
         return (t, shape.files, int(counts[t]), len(shape.variables))
 
     report = run_each(one, todo)
@@ -253,7 +285,39 @@ def ingested_table(
     shape = table_shapes(store, [table]).get(table)
     if shape is None:
         return spark.createDataFrame([], "SEQN long")
-    return project_table(store, shape, manifest).drop(ROW_ID)
+    return project_table(store, shape, manifest).drop(ROW_ID, SOURCE)
+
+
+def apply_fetches(
+    spark: SparkSession, manifest: DataFrame, batch: DataFrame, exclusions: DataFrame, wh: Warehouse
+) -> list[str]:
+    """Bring the raw tables up to date with a batch of fetches; returns the tables rewritten.
+
+    For each kept file in ``batch``, its latest complete fetch replaces every row stored
+    from that file, unless the stored one is as new. Names of the affected tables are
+    stored first, so that a run after a stopped one rewrites them as well.
+    """
+    newest = latest_complete_fetches(batch)
+    files = kept_files(manifest, exclusions).join(newest.select("DataURL", "fetched_at"), "DataURL")
+    tables: set[str] = set()
+    if wh.exists(STORE_LAYER, "numbers"):
+        stored = stored_files(wh).withColumnRenamed("fetched_at", "stored_at")
+        files = files.join(stored, ["TableName", "DataURL"], "left").where("stored_at IS NULL OR fetched_at > stored_at")
+        if wh.exists(STORE_LAYER, "unfinished"):
+            tables |= {r.TableName for r in wh.read(STORE_LAYER, "unfinished").collect()}
+    touched = files.select("TableName", "DataURL").distinct().cache()
+    try:
+        tables |= {r.TableName for r in touched.select("TableName").distinct().collect()}
+        if tables:
+            names = spark.createDataFrame([(t,) for t in sorted(tables)], "TableName string")
+            wh.write(names, STORE_LAYER, "unfinished")
+            stage_files(wh, newest, touched)
+            store = read_store(wh).where(F.col("TableName").isin(list(tables)))
+            write_raw_tables(spark, wh, store, sorted(tables), manifest)
+            wh.write(names.limit(0), STORE_LAYER, "unfinished")
+    finally:
+        touched.unpersist()
+    return sorted(tables)
 
 
 def upsert_refetched_files(
@@ -265,26 +329,57 @@ def upsert_refetched_files(
 ) -> DataFrame:
     """Merge a later batch of fetches into the loaded raw tables.
 
-    For each kept file in ``batch`` its latest complete fetch replaces every
-    row stored from that file; incomplete fetches change nothing; rows of
-    other files stay. The affected raw tables are rebuilt from the store.
-    Returns ``(TableName, DataURL, rows, fetched_at)`` per file present after
-    the merge.
+    Rows of refetched files are replaced, rows of other files stay, and incomplete
+    fetches change nothing. Returns ``(TableName, DataURL, rows, fetched_at)`` per file
+    present after the merge.
     """
-    files = kept_files(manifest, exclusions)
-    chosen = latest_complete_fetches(batch)
-    touched = files.join(chosen.select("DataURL").distinct(), "DataURL", "left_semi").cache()
-    try:
-        tables = sorted(r["TableName"] for r in touched.select("TableName").distinct().collect())
-        if tables:
-            stage_files(wh, chosen, touched)
-            store = read_store(wh).where(F.col("TableName").isin(tables))
-            write_raw_tables(spark, wh, store, tables, manifest)
-    finally:
-        touched.unpersist()
+    apply_fetches(spark, manifest, batch, exclusions, wh)
     return store_files_report(read_store(wh))
 
 
+def refresh_warehouse(
+    spark: SparkSession,
+    manifest: DataFrame,
+    batch: DataFrame,
+    exclusions: DataFrame,
+    codebook: DataFrame,
+    wh: Warehouse,
+) -> DataFrame:
+    """Bring raw and translated tables, inventory and error log up to date with later fetches.
+
+    Only tables with new or changed files are rewritten and translated again. Rows of
+    unchanged files keep their ``RowId``. Returns one row per table with a readable file:
+    how many of its files are unchanged, replaced and added, its raw rows before and after,
+    and how many of them come from unchanged files.
+    """
+    columns = ("TableName", "DataURL", "fetched_at")
+    sizes = lambda: read_store(wh).groupBy(*columns).agg(F.count_if(F.col("record") > 0).alias("rows"))
+    before = wh.write(sizes(), STORE_LAYER, "before-refresh") if wh.exists(STORE_LAYER, "numbers") else None
+    rewritten = apply_fetches(spark, manifest, batch, exclusions, wh)
+    tables = {t: df for t, df in raw_tables(wh).items() if t in rewritten}
+    translate_missing(spark, wh, tables, codebook)
+    store = read_store(wh)
+    wh.write(variable_inventory(store), "Metadata", "VariableInventory")
+    missing = kept_files(manifest, exclusions).select(F.col("TableName").alias("DataType"), F.col("DataURL").alias("FileUrl"))
+    if wh.exists("Metadata", "DownloadErrors"):
+        missing = missing.union(wh.read("Metadata", "DownloadErrors").select("DataType", "FileUrl")).distinct()
+    loaded = stored_files(wh).select(F.col("TableName").alias("DataType"), F.col("DataURL").alias("FileUrl"))
+    wh.write(missing.join(loaded, ["DataType", "FileUrl"], "left_anti").withColumn("Error", F.lit("error")), "Metadata", "DownloadErrors")
+    after = sizes()
+    old = (after.limit(0) if before is None else before).withColumnsRenamed({"rows": "old_rows", "fetched_at": "old_at"})
+    both = after.join(old, ["TableName", "DataURL"], "left")
+    same = F.col("old_at") == F.col("fetched_at")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    return both.groupBy("TableName").agg(
+        F.count_if(same).cast("int").alias("files_unchanged"),
+        F.count_if(~same).cast("int").alias("files_replaced"),
+        F.count_if(F.col("old_at").isNull()).cast("int").alias("files_added"),
+        total("old_rows").alias("rows_before"),
+        total("rows").alias("rows"),
+        total(F.when(same, F.col("rows"))).alias("rows_kept"),
+    )
+
+
 def store_files_report(store: DataFrame) -> DataFrame:
     """``(TableName, DataURL, rows, fetched_at)`` per file held in the store."""
     return (

@@ -64,7 +64,8 @@ def translated_tables(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def raw_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    return {t: wh.read("Raw", t) for t in wh.tables("Raw")}
+    """The raw layer without the column that names each row's source file."""
+    return {t: wh.read("Raw", t).drop("DataURL") for t in wh.tables("Raw")}
 
 
 def stage_raw(wh: Warehouse, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

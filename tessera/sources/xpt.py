@@ -7,13 +7,15 @@ with blanks to a whole record. Numbers are IBM hexadecimal floats of 2 to 8
 bytes; text is blank-padded Latin-1.
 
 Decoding runs inside ``mapInArrow``: Spark partitions the fetched files and
-each task decodes its files with NumPy into Arrow columns, one file at a
-time, so no file passes through the driver.
+each task decodes its files with NumPy into Arrow columns, some records at a
+time, so no file passes through the driver. Files on a shared file system are
+read by :mod:`tessera.sources.xpt_files`, which splits one file over many tasks.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REC = 80
 NAMESTR_LEN = 140
+# Cells decoded at once; a file's records are taken in ranges of about so many.
+CELLS_AT_ONCE = 1 << 20
 
 # Header record prefixes of a version 5 transport file, in file order.
 LIBRARY_HEADER = b"HEADER RECORD*******LIBRARY HEADER RECORD!!!!!!!"
@@ -65,9 +69,24 @@ class Transport:
     records: int
 
 
-def parse_header(buf: bytes) -> Transport | None:
-    """Parse the headers of a complete transport file; ``None`` when incomplete."""
-    n = len(buf)
+def header_length(buf: bytes) -> int | None:
+    """Bytes before the first observation, told from a file's first nine records."""
+    try:
+        nvars = int(buf[NAMESTR_AT + 54 : NAMESTR_AT + 58])
+        nlen = int(buf[MEMBER_AT + 74 : MEMBER_AT + 78]) or NAMESTR_LEN
+    except ValueError:
+        return None
+    return FIRST_NAMESTR_AT + -(-nvars * nlen // REC) * REC + REC
+
+
+def parse_header(buf: bytes, size: int | None = None, last: bytes | None = None) -> Transport | None:
+    """Parse the headers of a complete transport file; ``None`` when incomplete.
+
+    ``buf`` is the whole file, or its headers only, along with the file's ``size``
+    and its ``last`` 80 bytes.
+    """
+    n = len(buf) if size is None else size
+    last = buf if last is None else last
     if n == 0 or n % REC != 0 or n < FIRST_NAMESTR_AT + REC:
         return None
     if not (
@@ -77,14 +96,13 @@ def parse_header(buf: bytes) -> Transport | None:
         and buf[NAMESTR_AT : NAMESTR_AT + 48] == NAMESTR_HEADER
     ):
         return None
-    try:
-        nvars = int(buf[NAMESTR_AT + 54 : NAMESTR_AT + 58])
-        nlen = int(buf[MEMBER_AT + 74 : MEMBER_AT + 78])
-    except ValueError:
+    data_at = header_length(buf)
+    if data_at is None:
         return None
-    nlen = nlen or NAMESTR_LEN
-    obs_at = FIRST_NAMESTR_AT + -(-nvars * nlen // REC) * REC
-    if obs_at + REC > n or buf[obs_at : obs_at + 48] != OBS_HEADER:
+    obs_at = data_at - REC
+    nvars = int(buf[NAMESTR_AT + 54 : NAMESTR_AT + 58])
+    nlen = int(buf[MEMBER_AT + 74 : MEMBER_AT + 78]) or NAMESTR_LEN
+    if data_at > n or buf[obs_at : obs_at + 48] != OBS_HEADER:
         return None
     dataset = buf[DESCRIPTOR_AT + REC + 8 : DESCRIPTOR_AT + REC + 16].decode("latin-1").rstrip(" ")
     variables = []
@@ -96,15 +114,14 @@ def parse_header(buf: bytes) -> Transport | None:
         pos = int.from_bytes(ns[84:88], "big")
         variables.append(Variable(name, ntype == 2, length, pos, i + 1))
     obs_len = max((v.position + v.length for v in variables), default=0)
-    data_at = obs_at + REC
     data_len = n - data_at
     records = 0
     if obs_len > 0:
         records = data_len // obs_len
         # Blank padding after the last observation is not a record.
         while records > 0 and data_len - (records - 1) * obs_len < REC:
-            start = data_at + (records - 1) * obs_len
-            if buf[start : start + obs_len].strip(b" "):
+            from_end = data_len - (records - 1) * obs_len
+            if last[len(last) - from_end :][:obs_len].strip(b" "):
                 break
             records -= 1
     return Transport(dataset, variables, obs_len, data_at, records)
@@ -151,10 +168,23 @@ def _text_column(raw: np.ndarray) -> pa.Array:
     return pc.if_else(pc.equal(text, ""), pa.scalar(None, pa.string()), text)
 
 
-def decode_columns(buf: bytes, t: Transport) -> list[tuple[Variable, pa.Array]]:
-    """Decode every variable of a parsed file into one Arrow column each."""
-    n = t.records
-    data = np.frombuffer(buf, dtype=np.uint8, count=n * t.obs_len, offset=t.data_at).reshape(n, t.obs_len)
+def record_ranges(t: Transport, first: int = 0, end: int | None = None) -> Iterator[tuple[int, int]]:
+    """The records from ``first`` to ``end`` in ranges of about ``CELLS_AT_ONCE`` cells."""
+    end = t.records if end is None else end
+    step = max(1, CELLS_AT_ONCE // max(len(t.variables), 1))
+    for start in range(first, end, step):
+        yield start, min(step, end - start)
+
+
+def decode_columns(
+    buf: bytes, t: Transport, at: int | None = None, n: int | None = None
+) -> list[tuple[Variable, pa.Array]]:
+    """Decode every variable of ``n`` records, from byte ``at`` on, into one Arrow column each.
+
+    By default, these are all records of a file's content.
+    """
+    at, n = t.data_at if at is None else at, t.records if n is None else n
+    data = np.frombuffer(buf, dtype=np.uint8, count=n * t.obs_len, offset=at).reshape(n, t.obs_len)
     out = []
     for v in t.variables:
         raw = data[:, v.position : v.position + v.length]
@@ -214,6 +244,21 @@ LONG_SCHEMA = (
 )
 
 
+def long_columns(cols: list[tuple[Variable, pa.Array]], first: int, n: int) -> dict[str, pa.Array]:
+    """Decoded columns of ``n`` records after the ``first`` ones, as one row per cell."""
+    nums, texts = [], []
+    for v, arr in cols:
+        nums.append(pa.nulls(n, pa.float64()) if v.is_text else arr)
+        texts.append(arr if v.is_text else pa.nulls(n, pa.string()))
+    names = np.repeat(np.array([v.name for v, _ in cols], dtype=object), n)
+    return {
+        "record": pa.array(np.tile(np.arange(first + 1, first + n + 1, dtype=np.int64), len(cols))),
+        "variable": pa.array(names, type=pa.string()),
+        "num_value": pa.concat_arrays(nums),
+        "text_value": pa.concat_arrays(texts),
+    }
+
+
 def _long_batches(batches):
     for b in batches:
         urls = b.column("DataURL").to_pylist()
@@ -222,33 +267,13 @@ def _long_batches(batches):
         for i in range(b.num_rows):
             buf = contents[i].as_py()
             t = parse_header(buf) if buf is not None else None
-            if t is None or t.records == 0 or not t.variables:
+            if t is None or not t.variables:
                 continue
-            cols = decode_columns(buf, t)
-            n = t.records
-            k = len(cols)
-            rec = np.tile(np.arange(1, n + 1, dtype=np.int64), k)
-            names = np.repeat(np.array([v.name for v, _ in cols], dtype=object), n)
-            nums, texts = [], []
-            for v, arr in cols:
-                if v.is_text:
-                    nums.append(pa.nulls(n, pa.float64()))
-                    texts.append(arr)
-                else:
-                    nums.append(arr)
-                    texts.append(pa.nulls(n, pa.string()))
-            ts = pa.array([times[i].value] * (n * k), type=times.type) if n * k else pa.array([], times.type)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([urls[i]] * (n * k), type=pa.string()),
-                    ts,
-                    pa.array(rec),
-                    pa.array(names, type=pa.string()),
-                    pa.concat_arrays(nums),
-                    pa.concat_arrays(texts),
-                ],
-                names=["DataURL", "fetched_at", "record", "variable", "num_value", "text_value"],
-            )
+            for first, n in record_ranges(t):
+                cells = long_columns(decode_columns(buf, t, t.data_at + first * t.obs_len, n), first, n)
+                k = len(cells["record"])
+                source = {"DataURL": pa.array([urls[i]] * k, pa.string()), "fetched_at": pa.array([times[i].value] * k, times.type)}
+                yield pa.record_batch(source | cells)
 
 
 def scan_xpt(fetches):
@@ -265,7 +290,7 @@ def scan_xpt(fetches):
 STAGED_SCHEMA = (
     "TableName string, DataURL string, fetched_at timestamp, record long, "
     "header array<struct<variable:string,ordinal:int,is_text:boolean>>, "
-    "num map<string,double>, txt map<string,string>"
+    "num map<string,double>, txt map<string,string>, SourceKey long"
 )
 
 _HEADER_TYPE = pa.list_(
@@ -291,6 +316,7 @@ def _staged_batches(batches):
     for b in batches:
         tables = b.column("TableName").to_pylist()
         urls = b.column("DataURL").to_pylist()
+        keys = b.column("SourceKey").to_pylist()
         times = b.column("fetched_at")
         contents = b.column("content")
         for i in range(b.num_rows):
@@ -298,37 +324,43 @@ def _staged_batches(batches):
             t = parse_header(buf) if buf is not None else None
             if t is None:
                 continue
-            n = t.records
+
+            def rows(record, header, num, txt):
+                m = len(record)
+                return pa.record_batch(
+                    {
+                        "TableName": pa.array([tables[i]] * m, type=pa.string()),
+                        "DataURL": pa.array([urls[i]] * m, type=pa.string()),
+                        "fetched_at": pa.array([times[i].value] * m, type=times.type),
+                        "record": pa.array(record, type=pa.int64()),
+                        "header": pa.array(header, type=_HEADER_TYPE),
+                        "num": num,
+                        "txt": txt,
+                        "SourceKey": pa.array([keys[i]] * m, type=pa.int64()),
+                    }
+                )
+
             header = [{"variable": v.name, "ordinal": v.ordinal, "is_text": v.is_text} for v in t.variables]
-            cols = decode_columns(buf, t) if n else []
-            num = [(v.name, a) for v, a in cols if not v.is_text]
-            txt = [(v.name, a) for v, a in cols if v.is_text]
-            num_map = _map_array([x for x, _ in num], [a for _, a in num], n, pa.float64())
-            txt_map = _map_array([x for x, _ in txt], [a for _, a in txt], n, pa.string())
-            empty_num = pa.MapArray.from_arrays(pa.array([0, 0], pa.int32()), pa.array([], pa.string()), pa.array([], pa.float64()))
-            empty_txt = pa.MapArray.from_arrays(pa.array([0, 0], pa.int32()), pa.array([], pa.string()), pa.array([], pa.string()))
-            m = n + 1
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([tables[i]] * m, type=pa.string()),
-                    pa.array([urls[i]] * m, type=pa.string()),
-                    pa.array([times[i].value] * m, type=times.type),
-                    pa.array(np.arange(0, m, dtype=np.int64)),
-                    pa.array([header] + [None] * n, type=_HEADER_TYPE),
-                    pa.concat_arrays([empty_num, num_map]) if n else empty_num,
-                    pa.concat_arrays([empty_txt, txt_map]) if n else empty_txt,
-                ],
-                names=["TableName", "DataURL", "fetched_at", "record", "header", "num", "txt"],
-            )
+            yield rows([0], [header], _map_array([], [], 1, pa.float64()), _map_array([], [], 1, pa.string()))
+            for first, n in record_ranges(t):
+                cols = decode_columns(buf, t, t.data_at + first * t.obs_len, n)
+                num = [(v.name, a) for v, a in cols if not v.is_text]
+                txt = [(v.name, a) for v, a in cols if v.is_text]
+                yield rows(
+                    np.arange(first + 1, first + n + 1),
+                    [None] * n,
+                    _map_array([x for x, _ in num], [a for _, a in num], n, pa.float64()),
+                    _map_array([x for x, _ in txt], [a for _, a in txt], n, pa.string()),
+                )
 
 
 def decode_to_maps(fetches):
-    """Decode ``(TableName, DataURL, fetched_at, content)`` rows into map rows.
+    """Decode ``(TableName, DataURL, SourceKey, fetched_at, content)`` rows into map rows.
 
     Each file yields one header row (``record`` 0, carrying its variables)
     and one row per observation with numeric and text values in two maps, so
     files of any shape share one schema.
     """
-    return fetches.select("TableName", "DataURL", "fetched_at", "content").mapInArrow(
+    return fetches.select("TableName", "DataURL", "SourceKey", "fetched_at", "content").mapInArrow(
         _staged_batches, STAGED_SCHEMA
     )

@@ -1,8 +1,13 @@
 """A layered store of Parquet tables: Raw, Translated, Metadata, Ontology, Analysis.
 
-Each table is one Parquet folder ``<root>/<layer>/<table>``. The root must be
-a folder every executor can reach (HDFS, S3, a shared mount). By default it
-is taken under the cluster's ``spark.checkpoint.dir``.
+Each table is a folder ``<root>/<layer>/<table>`` with one Parquet folder per version.
+Writing a table adds a version, which counts from the moment its job has committed. A
+stopped write therefore leaves the table as it was, readers keep the version that they
+began with, and a table can be written from its own rows. Earlier versions stay until
+their folders are deleted.
+
+The root must be a folder every executor can reach (HDFS, S3, a shared mount). By
+default it is taken under the cluster's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -13,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("Raw", "Translated", "Metadata", "Ontology", "Analysis")
 
+# Files that mark a version as written, or as the removal of its table.
+COMMITTED, REMOVED = "_SUCCESS", "_REMOVED"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
@@ -57,11 +65,23 @@ class Warehouse:
 
     def write(self, df: DataFrame, layer: str, table: str, mode: str = "overwrite") -> DataFrame:
         """Store ``df`` as ``layer.table`` (overwrite or append) and return the stored table."""
-        df.write.mode(mode).parquet(self.path(layer, table))
+        if mode not in ("overwrite", "append"):
+            raise ValueError(f"unknown mode {mode!r}")
+        current = self._current(layer, table) if mode == "append" else None
+        df.write.mode("append").parquet(current or self._next(layer, table))
         return self.read(layer, table)
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        current = self._current(layer, table)
+        if current is None:
+            raise LookupError(f"{layer} has no table {table}")
+        return self.spark.read.parquet(current)
+
+    def remove(self, layer: str, table: str) -> None:
+        """Take a table out of its layer. Like a write, this adds a version and deletes nothing."""
+        if self.exists(layer, table):
+            fs, p = self._fs(f"{self._next(layer, table)}/{REMOVED}")
+            fs.create(p).close()
 
     # Listing goes through the Hadoop file system so any shared store works.
     def _fs(self, path: str):
@@ -70,20 +90,34 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(conf), p
 
+    def _folders(self, path: str) -> list[str]:
+        fs, p = self._fs(path)
+        if not fs.exists(p):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+    def _versions(self, layer: str, table: str) -> list[str]:
+        return [v for v in self._folders(self.path(layer, table)) if v.startswith("version-")]
+
+    def _next(self, layer: str, table: str) -> str:
+        last = self._versions(layer, table)[-1:]
+        number = int(last[0].split("-")[1]) + 1 if last else 1
+        return f"{self.path(layer, table)}/version-{number:08d}-{uuid.uuid4().hex[:8]}"
+
+    def _current(self, layer: str, table: str) -> str | None:
+        """The folder of the latest committed version, if it holds a table."""
+        for version in reversed(self._versions(layer, table)):
+            path = f"{self.path(layer, table)}/{version}"
+            for mark in (COMMITTED, REMOVED):
+                fs, p = self._fs(f"{path}/{mark}")
+                if fs.exists(p):
+                    return path if mark == COMMITTED else None
+        return None
+
     def exists(self, layer: str, table: str) -> bool:
-        """A table exists once its write has committed (``_SUCCESS`` is present)."""
-        fs, p = self._fs(self.path(layer, table) + "/_SUCCESS")
-        return bool(fs.exists(p))
+        """A table exists once a write of it has committed."""
+        return self._current(layer, table) is not None
 
     def tables(self, layer: str) -> list[str]:
         """Committed tables of a layer, in name order."""
-        fs, p = self._fs(f"{self.root}/{layer}")
-        if not fs.exists(p):
-            return []
-        names = []
-        for st in fs.listStatus(p):
-            if st.isDirectory():
-                name = st.getPath().getName()
-                if self.exists(layer, name):
-                    names.append(name)
-        return sorted(names)
+        return [t for t in self._folders(f"{self.root}/{layer}") if self.exists(layer, t)]

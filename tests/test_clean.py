@@ -1,14 +1,6 @@
 from tessera.operators import clean
 
 
-def test_union_files_harmonises_text_and_fills_missing_columns(spark):
-    a = spark.createDataFrame([(1, 2.0, 7.5)], "SEQN long, KID221 double, BPQ double")
-    b = spark.createDataFrame([(2, "70")], "SEQN long, KID221 string")
-    out = clean.union_files([a, b])
-    assert out.schema["KID221"].dataType.simpleString() == "string"
-    assert sorted(map(tuple, out.collect())) == [(1, "2", 7.5), (2, "70", None)]
-
-
 def test_conform_schema(spark):
     df = spark.createDataFrame(
         [(101.0, float("nan"), "", "a"), (102.0, 3.0, "x", None)], "SEQN double, X double, T string, U string"

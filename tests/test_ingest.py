@@ -48,7 +48,7 @@ def _tables(wh):
     out = {}
     for t in wh.tables("Raw"):
         df = wh.read("Raw", t)
-        out[t] = sorted(map(tuple, df.drop("RowId").collect()), key=repr)
+        out[t] = sorted(map(tuple, df.drop("RowId", "DataURL").collect()), key=repr)
     return out
 
 
@@ -144,6 +144,73 @@ def test_replayed_batch_and_older_fetch_change_nothing(spark):
     assert _tables(wh) == before
 
 
+def _fetch(url, day, variables, rows):
+    content = write_xpt("T", variables, rows)
+    return (url, dt.datetime(2026, 2, day, tzinfo=dt.timezone.utc), bytearray(content))
+
+
+def test_names_that_differ_in_case_are_one_variable(spark, warehouse):
+    m = spark.createDataFrame([("CASX", "2001", None, "u/c1", None), ("CASX", "2003", None, "u/c2", None)], MANIFEST)
+    fetches = [
+        _fetch("u/c1", 1, [("SEQN", "num", 8), ("Abc", "num", 8)], [(1.0, 5.0)]),
+        _fetch("u/c2", 1, [("SEQN", "num", 8), ("ABC", "char", 3)], [(2.0, "x"), (3.0, " ")]),
+    ]
+    x = spark.createDataFrame(fetches, "DataURL string, fetched_at timestamp, content binary")
+    none = spark.createDataFrame([], "TableName string, Reason string")
+    assert [tuple(r) for r in ingest.ingest_survey_files(spark, m, x, none, warehouse).collect()] == [("CASX", 2, 3, 2)]
+    table = warehouse.read("Raw", "CASX")
+    assert table.columns == ["RowId", "DataURL", "SEQN", "ABC"]
+    assert sorted((r.SEQN, r.ABC, r.DataURL) for r in table.collect()) == [(1, "5", "u/c1"), (2, "x", "u/c2"), (3, None, "u/c2")]
+
+
+def _ids(df):
+    return {(r.DataURL, r.SEQN): r.RowId for r in df.collect()}
+
+
+def test_refresh_keeps_row_ids_and_removes_emptied_tables(spark, warehouse):
+    m, x, e = _inputs(spark)
+    codebook = spark.createDataFrame(
+        [("BPQ020", "BPQX", "1", "Yes", 1, 1, None), ("BPQ020", "BPQX", "2", "No", 1, 1, None)],
+        "Variable string, TableName string, CodeOrValue string, ValueDescription string, Count int, Cumulative int, SkipToItem string",
+    )
+    ingest.refresh_warehouse(spark, m, x.where("DataURL != 'u/p2'"), e, codebook, warehouse)
+    before = _ids(warehouse.read("Raw", "BPQX"))
+    assert warehouse.tables("Translated") == ["BPQX", "PSAX", "SLQX"]
+    seqn = ("SEQN", "num", 8)
+    later = spark.createDataFrame(
+        [_fetch("u/a2", 1, [seqn, ("BPQ020", "num", 8)], [(31.0, 1.0)]), _fetch("u/s1", 1, [seqn], [])], x.schema
+    ).union(x.where("DataURL = 'u/p2'"))
+    report = {r.TableName: tuple(r)[1:] for r in ingest.refresh_warehouse(spark, m, later, e, codebook, warehouse).collect()}
+    assert report == {"BPQX": (1, 1, 0, 4, 3, 2), "PSAX": (1, 0, 1, 2, 4, 2), "SLQX": (0, 1, 0, 1, 0, 0), "ZERO": (1, 0, 0, 0, 0, 0)}
+    assert warehouse.tables("Raw") == warehouse.tables("Translated") == ["BPQX", "PSAX"]
+    raw, translated = warehouse.read("Raw", "BPQX"), warehouse.read("Translated", "BPQX")
+    assert {k: v for k, v in _ids(raw).items() if k[0] == "u/a1"} == {k: v for k, v in before.items() if k[0] == "u/a1"}
+    assert sorted((r.RowId, r.SEQN) for r in raw.collect()) == sorted((r.RowId, r.SEQN) for r in translated.collect())
+    full = Warehouse.fresh(spark, "full")
+    ingest.ingest_survey_files(spark, m, x.where("DataURL NOT IN ('u/a2', 'u/s1')").union(later).distinct(), e, full)
+    assert _tables(warehouse) == _tables(full)
+    for log in ("VariableInventory", "DownloadErrors"):
+        assert sorted(map(tuple, warehouse.read("Metadata", log).collect())) == sorted(map(tuple, full.read("Metadata", log).collect()))
+    again = ingest.refresh_warehouse(spark, m, later, e, codebook, warehouse).agg(F.sum("files_replaced"), F.sum("files_added")).first()
+    assert tuple(again) == (0, 0)
+
+
+def test_a_stopped_merge_is_finished_by_the_next(spark, warehouse, monkeypatch):
+    m, x, e = _inputs(spark)
+    ingest.ingest_survey_files(spark, m, x.where("DataURL != 'u/a2'"), e, warehouse)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "write_raw_tables", stop)
+        with pytest.raises(RuntimeError):
+            ingest.upsert_refetched_files(spark, m, x, e, warehouse)
+    assert len(_tables(warehouse)["BPQX"]) == 2
+    ingest.upsert_refetched_files(spark, m, x, e, warehouse)
+    assert len(_tables(warehouse)["BPQX"]) == 4
+
+
 def test_no_readable_file_gives_an_empty_report(spark):
     m, x, e = _inputs(spark)
     wh = Warehouse.fresh(spark, "unreadable")

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tessera.sources import fetches, xpt
+from tessera.sources.xpt_files import register
 from xpt_writer import write_xpt
 
 VARS = [("SEQN", "num", 8), ("SCORE", "num", 8), ("SHORT", "num", 3), ("NOTE", "char", 12)]
@@ -72,3 +73,19 @@ def test_blank_padding_is_not_a_record(n):
     vars_ = [("SEQN", "num", 8), ("C", "char", 2)]
     buf = write_xpt("PAD", vars_, [(float(i), "x") for i in range(n)])
     assert xpt.parse_header(buf).records == n
+
+
+def test_file_source_splits_a_file_and_equals_the_decoder(spark, tmp_path, monkeypatch):
+    rows = [(float(i), i / 4, None, f"n{i}") for i in range(900)]
+    blobs = {"a.xpt": write_xpt("A", VARS, rows), "b.xpt": write_xpt("B", VARS, []), "c.xpt": b"<html>", "d.xpt": write_xpt("D", VARS, ROWS)}
+    blobs["cut.xpt"] = blobs["a.xpt"][:700]
+    for name, content in blobs.items():
+        (tmp_path / name).write_bytes(content)
+    register(spark)
+    read = spark.read.format("xpt").option("rangeBytes", 1000).load(str(tmp_path))
+    assert read.rdd.getNumPartitions() > len(blobs["a.xpt"]) // 1000
+    fetches = [(str(tmp_path / name), None, bytearray(content)) for name, content in blobs.items()]
+    table = spark.createDataFrame(fetches, "DataURL string, fetched_at timestamp, content binary")
+    want = xpt.scan_xpt(table).drop("fetched_at")
+    assert read.count() == want.count() == 904 * len(VARS)
+    assert read.exceptAll(want).isEmpty()
