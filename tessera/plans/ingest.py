@@ -24,6 +24,7 @@ the table is rebuilt, and raw and translated rows go on matching.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -380,10 +381,33 @@ def refresh_warehouse(
     )
 
 
-def store_files_report(store: DataFrame) -> DataFrame:
-    """``(TableName, DataURL, rows, fetched_at)`` per file held in the store."""
+def store_files_report(store: DataFrame, empty: bool = False) -> DataFrame:
+    """``(TableName, DataURL, rows, fetched_at)`` per file held in the store, ``empty`` ones only if asked for."""
     return (
         store.groupBy("TableName", "DataURL")
         .agg(F.count_if(F.col("record") > 0).alias("rows"), F.max("fetched_at").alias("fetched_at"))
-        .where(F.col("rows") > 0)
+        .where((F.col("rows") > 0) | F.lit(empty))
+    )
+
+
+def excluded_run_report(wh: Warehouse, manifest: DataFrame, first: DataFrame) -> DataFrame:
+    """Per table of the manifest: files read and added, rows, variables and errors after both runs.
+
+    ``first`` holds the files of the first run, with a column ``first``.
+    """
+    tables = manifest.select(canonical_name("Table").alias("TableName")).distinct()
+    files = (
+        store_files_report(read_store(wh), empty=True)
+        .join(first, ["TableName", "DataURL"], "left")
+        .groupBy("TableName")
+        .agg(F.count("*").alias("files_read"), F.count_if(F.col("first").isNull()).alias("files_added"), F.sum("rows").alias("rows"))
+    )
+    variables = wh.read("Metadata", "VariableInventory").groupBy("TableName").agg(F.count("*").alias("variables"))
+    errors = wh.read("Metadata", "DownloadErrors").groupBy(F.col("DataType").alias("TableName"))
+    found = reduce(
+        lambda a, b: a.join(b, "TableName", "left"), [tables, files, variables, errors.agg(F.count_distinct("FileUrl").alias("errors"))]
+    )
+    number = lambda c, kind="int": F.coalesce(c, F.lit(0)).cast(kind).alias(c)
+    return found.select(
+        "TableName", number("files_read"), number("files_added"), number("rows", "long"), number("variables"), number("errors")
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import analysis, audit, metadata, profile, reshape
+from tessera.operators import analysis, audit, coverage, metadata, population, profile, reshape
 from tessera.operators import manifest as manifest_ops
 from tessera.operators.profile import catalog_snapshot, detect_keys, row_counts, tables_null_profile
 from tessera.operators.translate import ROW_ID, label_coverage, plan_translation, translate_table, with_row_id
@@ -140,6 +140,35 @@ def cohort_by_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def analyte_wide_association(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each analyte's association with the albumin-creatinine ratio, adjusted for the model's covariates."""
+    return analysis.analyte_wide_association(
+        _raw(spark, source_dir, "LABPNL"), _raw(spark, source_dir, "DEMO"), _raw(spark, source_dir, "DIQ")
+    )
+
+
+def exposure_reference_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Population reference ranges of every laboratory analyte per survey cycle."""
+    lab = _raw(spark, source_dir, "LABPNL")
+    analytes = [c for c in lab.columns if c in ("URXUMS", "URXUCR") or c.startswith("LBX")]
+    return population.reference_ranges(lab, _raw(spark, source_dir, "DEMO"), analytes)
+
+
+def population_answer_shares(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of the population giving each answer of the diabetes questionnaire, with design-based errors."""
+    raw, codebook = with_row_id(_raw(spark, source_dir, "DIQ")), _codebook(spark, source_dir)
+    plan = plan_translation(raw, codebook, "DIQ")
+    answers = reshape.unpivot_responses(translate_table(raw, codebook, "DIQ"), plan.categorical, plan.key)
+    return population.answer_shares(
+        answers.select(plan.key, "Variable", F.col("Response").alias("answer")), _raw(spark, source_dir, "DEMO")
+    )
+
+
+def dietary_intake_by_respondent(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each respondent's energy, protein, carbohydrate and sugar on recall day one, with demographics."""
+    return population.dietary_intake(_raw(spark, source_dir, "DRXIFF"), _raw(spark, source_dir, "DEMO"))
+
+
 def glm_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-term and per-model statistics of the Gaussian model of the ratio."""
     model, names = analysis.fit_glm(cohort_ratio(spark, source_dir))
@@ -384,12 +413,51 @@ def audit_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _raw_names_with_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def _landed_and_ingested(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     wh = Warehouse.fresh(spark)
     ingest_survey_files(spark, source_dir, wh)
-    tables = dict(_landed(spark, source_dir))
-    tables.update(translation.raw_tables(wh))
-    return row_counts(tables)
+    return _landed(spark, source_dir) | translation.raw_tables(wh)
+
+
+def _raw_names_with_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return row_counts(_landed_and_ingested(spark, source_dir))
+
+
+def audit_respondent_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unknown respondents, copied rows and respondents with differing rows, per raw table."""
+    return coverage.respondent_links(_landed_and_ingested(spark, source_dir), _raw(spark, source_dir, "DEMO"))
+
+
+def term_data_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ontology term, how much loaded data measures it."""
+    return coverage.term_data_coverage(_t(spark, source_dir, "term_mappings"), _landed_and_ingested(spark, source_dir))
+
+
+def variable_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """In which survey cycles each variable was collected, as what type and how completely."""
+    m, x, e = _ingest_inputs(spark, source_dir)
+    files = manifest_ops.manifest_load_plan(m, e, fetches.latest_file_versions(x)).select("TableName", "DataURL", "Years")
+    chosen = fetches.latest_complete_fetches(x).join(files.drop("Years"), "DataURL")
+    return coverage.variable_cycles(xpt.file_statistics(chosen), files)
+
+
+def compare_releases(spark: SparkSession, source_dir: str, cut: str = "2026-07-01T00:00:00Z") -> DataFrame:
+    """Differences between the raw layer loaded from the fetches before ``cut`` and from all fetches."""
+    m, x, e = _ingest_inputs(spark, source_dir)
+    earlier, later = Warehouse.fresh(spark, "earlier"), Warehouse.fresh(spark, "later")
+    ingest.ingest_survey_files(spark, m, x.where(F.col("fetched_at") < F.lit(cut).cast("timestamp")), e, earlier)
+    ingest.ingest_survey_files(spark, m, x, e, later)
+    return coverage.compare_releases(spark, translation.raw_tables(earlier), translation.raw_tables(later))
+
+
+def ingest_excluded_tables(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the excluded tables after the normal ingest; files, rows and errors per table of the manifest."""
+    wh = _wh(spark, warehouse)
+    m, x, e = _ingest_inputs(spark, source_dir)
+    ingest.ingest_survey_files(spark, m, x, e, wh)
+    first = wh.write(ingest.stored_files(wh), ingest.STORE_LAYER, "first-run").select("TableName", "DataURL", F.lit(True).alias("first"))
+    ingest.ingest_survey_files(spark, m, x, e, wh, excluded=True)
+    return ingest.excluded_run_report(wh, m, first)
 
 
 def audit_undescribed_tables(spark: SparkSession, source_dir: str) -> DataFrame:

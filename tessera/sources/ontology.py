@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.functions.text import blank_to_null
+from tessera.warehouse import Warehouse
+
 ONTOLOGY_PREFIX = "ontology_"
-SKIPPED_FILES = ("README.md",)
+# Entries beside the data files: a description, and variables without a mapping.
+SKIPPED_FILES = ("README.md", "non-mappings")
 
 
 def list_files(spark: SparkSession, folder: str) -> list[str]:
@@ -40,12 +46,23 @@ def load_ontology_tables(spark: SparkSession, folder: str) -> dict[str, DataFram
 def load_mapping_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """One table per mapping file (TSV with a header) of ``folder``, named by file stem.
 
-    All columns are text and ``Table`` is renamed ``TableName``. Lines may end in LF or
-    CR LF. Subfolders, such as one of variables without a mapping, are not read.
+    All columns are text and ``Table`` is renamed ``TableName``. Quoted values may hold
+    tabs, line breaks and doubled quotes. Lines may end in LF or CR LF. An empty field is
+    NULL. Subfolders and the entries in ``SKIPPED_FILES`` are not read.
     """
-    return {
-        name.removesuffix(".tsv"): spark.read.option("sep", "\t").option("header", True)
-        .csv(f"{folder.rstrip('/')}/{name}").withColumnRenamed("Table", "TableName")
-        for name in list_files(spark, folder)
-        if name.endswith(".tsv")
-    }
+    reader = spark.read.options(sep="\t", header=True, quote='"', escape='"', multiLine=True, mode="FAILFAST")
+    found = {}
+    for name in list_files(spark, folder):
+        if name in SKIPPED_FILES or name.startswith(("_", ".")):
+            continue
+        rows = reader.csv(f"{folder.rstrip('/')}/{name}").withColumnRenamed("Table", "TableName")
+        found[name.removesuffix(".tsv")] = rows.select(*(blank_to_null(f"`{c}`").alias(c) for c in rows.columns))
+    return found
+
+
+def load_mapping_files(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
+    """Stores each mapping file of ``folder`` as a table of the ontology layer; returns all their rows."""
+    stored = [wh.write(rows, "Ontology", name) for name, rows in load_mapping_tables(spark, folder).items()]
+    if not stored:
+        raise FileNotFoundError(f"no mapping files in {folder}")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stored)

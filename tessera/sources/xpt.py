@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -162,8 +163,6 @@ def _text_column(raw: np.ndarray) -> pa.Array:
         text = fixed.cast(pa.binary()).cast(pa.string())
     else:
         text = pa.array([bytes(r).decode("latin-1") for r in raw], type=pa.string())
-    import pyarrow.compute as pc
-
     text = pc.utf8_rtrim(text, characters=" ")
     return pc.if_else(pc.equal(text, ""), pa.scalar(None, pa.string()), text)
 
@@ -293,6 +292,41 @@ STAGED_SCHEMA = (
     "num map<string,double>, txt map<string,string>, SourceKey long"
 )
 
+STATISTICS_SCHEMA = "TableName string, DataURL string, variable string, is_text boolean, records long, answered long"
+
+
+def _statistics_batches(batches):
+    for b in batches:
+        rows = []
+        for table, url, content in zip(*(b.column(c) for c in ("TableName", "DataURL", "content"))):
+            buf = content.as_py()
+            t = parse_header(buf) if buf is not None else None
+            if t is None:
+                continue
+            answered = [0] * len(t.variables)
+            for first, n in record_ranges(t):
+                for i, (v, values) in enumerate(decode_columns(buf, t, t.data_at + first * t.obs_len, n)):
+                    if v.is_text:
+                        # Text of line breaks alone is empty once they are stripped.
+                        values = values.filter(pc.not_equal(pc.replace_substring(values, "\r\n", ""), ""))
+                    answered[i] += len(values) - values.null_count
+            source = table.as_py(), url.as_py()
+            rows.append((*source, None, None, t.records, t.records))
+            rows += ((*source, v.name, v.is_text, t.records, n) for v, n in zip(t.variables, answered))
+        names = [field.split()[0] for field in STATISTICS_SCHEMA.split(", ")]
+        types = [pa.string(), pa.string(), pa.string(), pa.bool_(), pa.int64(), pa.int64()]
+        columns = zip(*rows) if rows else [()] * len(names)
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+
+def file_statistics(fetches):
+    """Records and answers of each variable of ``(TableName, DataURL, content)`` files, counted while decoding.
+
+    One more row per file, without a variable, holds its records.
+    """
+    return fetches.select("TableName", "DataURL", "content").mapInArrow(_statistics_batches, STATISTICS_SCHEMA)
+
+
 _HEADER_TYPE = pa.list_(
     pa.struct([("variable", pa.string()), ("ordinal", pa.int32()), ("is_text", pa.bool_())])
 )
