@@ -24,14 +24,17 @@ LEAST_OWN_VARIANCE = 1e-10
 
 
 def product_sums(rows: DataFrame, shared: int, terms: list[str]) -> dict[str, np.ndarray]:
-    """Per term, the sums of products of the first ``shared`` columns and the term's own, over rows that have it."""
+    """Per term, the sums of products of the first ``shared`` columns and the term's own, over rows that have it.
+
+    The columns after the first ``shared`` ones are those of the terms.
+    """
     pairs = list(combinations_with_replacement(range(shared), 2))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(terms), len(pairs) + shared + 1))
         for batch in batches:
-            base = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(shared)], axis=1)
-            values = np.stack([batch.column(t).to_numpy(zero_copy_only=False) for t in terms], axis=1).astype(float)
+            columns = [c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns]
+            base, values = np.stack(columns[:shared], axis=1), np.stack(columns[shared:], axis=1)
             held = ~np.isnan(values)
             values = np.where(held, values, 0)
             products = np.stack([base[:, i] * base[:, j] for i, j in pairs], axis=1)
@@ -98,12 +101,13 @@ def associate(rows: DataFrame, response: str, numeric: list[str], category: str,
     # Values near zero keep their digits in sums of squares; with an intercept, a shift changes no estimate.
     means = rows.agg(*(F.avg(c).alias(c) for c in continuous)).first()
     shifted = {c: F.col(c).cast("double") - F.lit(means[c] or 0.0) for c in continuous}
-    ready = rows.select(
-        F.lit(1.0).alias("constant"),
-        *(shifted[c].alias(c) for c in (response, *numeric)),
-        *((F.col(category) == level).cast("double").alias(f"level {level}") for level in levels),
-        *(shifted[c].alias(c) for c in terms),
-    )
+    columns = [
+        F.lit(1.0),
+        *(shifted[c] for c in (response, *numeric)),
+        *((F.col(category) == level).cast("double") for level in levels),
+        *(shifted[c] for c in terms),
+    ]
+    ready = rows.select(*(c.alias(f"c{i}") for i, c in enumerate(columns)))
     student = spark._jvm.org.apache.commons.math3.distribution.TDistribution
     found = []
     for term, sums in product_sums(ready, 2 + len(numeric) + len(levels), terms).items():

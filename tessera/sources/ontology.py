@@ -6,7 +6,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.functions.text import blank_to_null
+from tessera.sources.tsv import scan_quoted_tsv
 from tessera.warehouse import Warehouse
 
 ONTOLOGY_PREFIX = "ontology_"
@@ -50,14 +50,11 @@ def load_mapping_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame
     tabs, line breaks and doubled quotes. Lines may end in LF or CR LF. An empty field is
     NULL. Subfolders and the entries in ``SKIPPED_FILES`` are not read.
     """
-    reader = spark.read.options(sep="\t", header=True, quote='"', escape='"', multiLine=True, mode="FAILFAST")
-    found = {}
-    for name in list_files(spark, folder):
-        if name in SKIPPED_FILES or name.startswith(("_", ".")):
-            continue
-        rows = reader.csv(f"{folder.rstrip('/')}/{name}").withColumnRenamed("Table", "TableName")
-        found[name.removesuffix(".tsv")] = rows.select(*(blank_to_null(f"`{c}`").alias(c) for c in rows.columns))
-    return found
+    return {
+        name.removesuffix(".tsv"): scan_quoted_tsv(spark, f"{folder.rstrip('/')}/{name}").withColumnRenamed("Table", "TableName")
+        for name in list_files(spark, folder)
+        if name not in SKIPPED_FILES and not name.startswith(("_", "."))
+    }
 
 
 def load_mapping_files(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:

@@ -1,7 +1,8 @@
 """Tab-separated text: positional reads and safe writes.
 
 Reads are unquoted and positional against a declared schema, with empty
-fields as NULL and LF or CR LF line endings. Writes are headerless and
+fields as NULL and LF or CR LF line endings; files with quoted values have a
+reader of their own. Writes are headerless and
 unquoted, NULL as an empty field, numbers never in scientific notation; a
 value holding a tab, CR or LF cannot be represented and fails the job
 instead of corrupting the file.
@@ -9,6 +10,12 @@ instead of corrupting the file.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,6 +85,33 @@ def tsv_lines(df: DataFrame) -> DataFrame:
     return texts.select(line.cast("string").alias("line"))
 
 
+def scan_quoted_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """Read one tab-separated file with a header and quoted values; all columns are text.
+
+    Quoted values may hold tabs, doubled quotes and line breaks of either kind, and come
+    back as they are. Spark's own reader would make all line breaks in them alike. A quoted
+    line break means that a file cannot be split, so each file is one task.
+    """
+    header = spark.read.option("lineSep", "\n").text(path).first()
+    if header is None:
+        raise ValueError(f"{path} has no header")
+    names = next(csv.reader([header[0].removesuffix("\r")], delimiter="\t"))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(1 << 30)
+        for batch in batches:
+            for text in batch.column(0):
+                lines = csv.reader(io.StringIO(text.as_py(), newline=""), delimiter="\t", strict=True)
+                next(lines)
+                while rows := list(islice(lines, 10_000)):
+                    columns = zip(*(line for line in rows if line), strict=True)
+                    values = [pa.array([v or None for v in c], pa.string()) for c in columns]
+                    yield pa.record_batch(values or [pa.array([], pa.string())] * len(names), names=names)
+
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    return spark.read.text(path, wholetext=True).mapInArrow(parse, schema)
+
+
 def sink_tsv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as headerless, unquoted TSV (``overwrite`` or ``append``)."""
     if mode not in ("overwrite", "append"):

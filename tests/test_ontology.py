@@ -1,6 +1,6 @@
 """Ontology and mapping files are read from a folder, one table per file."""
 
-from tessera.sources.ontology import load_mapping_tables, load_ontology_tables
+from tessera.sources.ontology import load_mapping_files, load_mapping_tables, load_ontology_tables
 
 
 def test_mapping_files_of_a_folder(spark, tmp_path):
@@ -22,3 +22,17 @@ def test_ontology_tables_infer_types(spark, tmp_path):
     found = load_ontology_tables(spark, str(tmp_path))
     assert list(found) == ["edges"]
     assert [tuple(r) for r in found["edges"].collect()] == [("XPO:1", 2)]
+
+
+def test_quoted_values_come_back_whole(spark, tmp_path, warehouse):
+    # Made-up labels with everything that separates fields and lines elsewhere.
+    rows = [("A1", "AX", 'said "so"\tand\nmore\r\nlines', "0.870"), (" b ", "BX", "", "end")]
+    for name, end in (("one.tsv", "\n"), ("two.tsv", "\r\n")):
+        lines = ["\t".join(["Variable", "Table", "Label", "Score"])]
+        lines += ["\t".join('"' + v.replace('"', '""') + '"' if v else "" for v in row) for row in rows]
+        (tmp_path / name).write_bytes((end.join(lines) + end).encode())
+    (tmp_path / "README.md").write_text("About these files\n")
+    (tmp_path / "non-mappings").write_text("X\n")
+    got = load_mapping_files(spark, str(tmp_path), warehouse)
+    assert warehouse.tables("Ontology") == ["one", "two"]
+    assert sorted(map(tuple, got.collect())) == sorted(tuple(v or None for v in row) for row in rows * 2)
