@@ -6,13 +6,14 @@ of several widths slide over each window, the highest response of every filter i
 kept, and a softmax over these gives the languages. A text's score for a language
 is the mean of its windows', weighted by their letters.
 
-The network is trained in NumPy on the driver, on a sample of labelled texts whose
-size is a parameter. It is small enough (about a hundred kilobytes) to travel with
-every task.
+The network is trained in NumPy on the driver, on a sample of windows whose number
+per language is a parameter. They are drawn from all places of all labelled texts. The
+network is small enough (about a hundred kilobytes) to travel with every task.
 
 Defined results for odd input: a text that is null or has no letter gets the
 language ``und`` with score 0; rows without a label are not learned from; repeated
-rows are judged one by one; with no labelled text at all, every text is ``und``.
+rows are judged one by one; with no labelled text at all, every text is ``und``; columns
+that already have the names of the results are replaced.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm.token_counts import by_bytes
 from tessera.sources.landed import read_landed
@@ -33,8 +35,7 @@ WINDOW = 192
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 EMBEDDING = 8
-TRAIN_PER_LANGUAGE = 1500
-TRAIN_BYTES = 2 * WINDOW
+TRAIN_PER_LANGUAGE = 3000
 EPOCHS = 6
 BATCH = 64
 UNKNOWN = "und"
@@ -55,8 +56,12 @@ class ByteNetwork:
 
 
 def letters_of(text: str) -> bytes:
-    """The text's lower-case letters as UTF-8, with one space for whatever stands between."""
-    return NOT_LETTERS.sub(" ", text.lower()).strip().encode()
+    """The text's lower-case letters as UTF-8, with one space for whatever stands between.
+
+    Signs such as fractions count as letters for the pattern, but a text of them alone has none.
+    """
+    words = NOT_LETTERS.sub(" ", text.lower()).strip()
+    return words.encode() if any(map(str.isalpha, words)) else b""
 
 
 def windows_of(data: bytes, length: int = WINDOW) -> np.ndarray:
@@ -179,26 +184,28 @@ def predict(net: ByteNetwork, texts: list[str | None], rows_at_once: int = 64) -
 
 
 def training_sample(labelled: DataFrame, key: str, text: str, language: str, per_language: int) -> DataFrame:
-    """About ``per_language`` texts of each language, and from each a run of bytes at a place of its own.
-
-    Texts and places are chosen by hashes of the key.
-    """
-    rows = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    counts = rows.groupBy(language).count()
-    place = F.pmod(F.xxhash64(key), F.greatest(F.length(text) - TRAIN_BYTES, F.lit(1))).cast("int") + 1
-    drawn = F.pmod(F.xxhash64(key, F.lit("language")), F.lit(1 << 30)) / float(1 << 30)
-    return (
-        # One row per language.
-        rows.join(F.broadcast(counts), language)
-        .where(drawn * F.col("count") < per_language)
-        .select(F.substring(F.col(text), place, F.lit(TRAIN_BYTES)).alias("text"), F.col(language).alias("language"))
+    """About ``per_language`` windows of each language, drawn by hashes from all windows of all texts."""
+    rows = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("language"),
+        F.ceil(F.length(text) / WINDOW).alias("windows"),
     )
+    sizes = rows.groupBy("language").agg(F.sum("windows").alias("all_windows"))
+
+    def drawn(window: Column) -> Column:
+        place = F.pmod(F.xxhash64("key", window), F.lit(1 << 30)) / float(1 << 30)
+        return place * F.col("all_windows") < per_language
+
+    numbers = F.filter(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("windows") - 1, F.lit(0))), drawn)
+    # One row per language.
+    chosen = rows.join(F.broadcast(sizes), "language").select("language", "text", F.explode(numbers).alias("window"))
+    start = (F.col("window") * WINDOW + 1).cast("int")
+    return chosen.select(F.substring("text", start, F.lit(WINDOW)).alias("text"), "language")
 
 
 def fit_languages(
     labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", per_language: int = TRAIN_PER_LANGUAGE
 ) -> ByteNetwork:
-    """A network trained on a bounded sample of labelled texts."""
+    """A network trained on a bounded sample of the windows of labelled texts."""
     rows = sorted(training_sample(labelled, key, text, language, per_language).collect())
     rows = [r for r in rows if letters_of(r[0])]
     if not rows:
@@ -208,7 +215,7 @@ def fit_languages(
 
 def identify(docs: DataFrame, net: ByteNetwork, text: str = "text", language: str = "lang_pred", score: str = "score") -> DataFrame:
     """``docs`` with the language of each text and its score."""
-    from pyspark.sql import types as T
+    docs = docs.drop(language, score)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
