@@ -5,11 +5,11 @@ translated twin keeps every row and every NULL, passes continuous columns
 through untouched and replaces categorical codes with their codebook labels.
 
 The translation is a single projection: each categorical column becomes
-``coalesce(label_map[code], code)`` with the table's code map folded into the
-plan as a literal. There is no shuffle and no Python in the hot path. When a
-table's code list is too long to embed, :func:`translate_table` falls back to
-the long-form composition in :mod:`tessera.operators.reshape`, which joins
-against the codebook instead.
+``coalesce(label_map[code], code)`` with the column's code map folded into the
+plan as a literal. There is no shuffle and no Python in the hot path. Such a map
+is searched from its start, so a column with a long code list gets its labels by
+a join with the codebook instead, and its cells cost the same however long the
+list is.
 """
 
 from __future__ import annotations
@@ -31,9 +31,8 @@ from tessera.functions.text import (
 
 ROW_ID = "RowId"
 
-# Largest number of (variable, code) labels embedded in one projection; a
-# longer code list is decoded by joining against the codebook.
-MAX_LITERAL_CODES = 20000
+# Most labels of one column that are embedded in the projection.
+MAX_LITERAL_CODES = 200
 
 
 def _norm(name: str) -> str:
@@ -81,8 +80,7 @@ class TranslationPlan:
     numeric: list[str]
     codebook_rows: int
     codes: dict[str, dict[str, str]] = field(default_factory=dict)
-    literal: bool = True
-    listed: set[str] = field(default_factory=set)
+    joined: list[str] = field(default_factory=list)
     codebook: DataFrame | None = field(default=None, repr=False, compare=False)
 
     @property
@@ -98,43 +96,35 @@ def plan_translation(
     priorities=KEY_PRIORITY,
     max_literal_codes: int = MAX_LITERAL_CODES,
 ) -> TranslationPlan:
-    """Classify the columns of ``df`` and gather the code map for ``table``.
+    """Classify the columns of ``df`` and gather the code maps for ``table``.
 
-    This collects the table's codebook slice, which is metadata: one row per
-    listed code of the table, never survey rows, and at most
-    ``max_literal_codes`` of them. With a longer slice, labels are joined to
-    the code texts instead.
+    This collects one row per variable of the table's codebook slice, which is
+    metadata, with its codes if there are at most ``max_literal_codes`` of them. The
+    labels of longer lists are joined to the code texts.
     """
     columns = [c for c in df.columns if c != ROW_ID]
     key = key if key is not None else detect_key(columns, priorities)
-    sl = codebook_slice(codebook, table)
-    rows = sl.limit(max_literal_codes + 1).collect()
-    literal = len(rows) <= max_literal_codes
-    if literal:
-        ranged = {r["variable"] for r in rows if r["is_range"]}
-        n_rows = int(sum(r["rows"] for r in rows))
-    else:
-        per_var = (
-            sl.groupBy("variable")
-            .agg(F.bool_or("is_range").alias("is_range"), F.sum("rows").alias("rows"))
-            .collect()
+    labelled = F.col("label").isNotNull() & (F.col("code") != F.lit(MISSING_CODE))
+    short = F.count_if(labelled) <= max_literal_codes
+    lists = (
+        codebook_slice(codebook, table)
+        .groupBy("variable")
+        .agg(
+            F.bool_or("is_range").alias("is_range"),
+            F.sum("rows").alias("rows"),
+            F.when(short, F.collect_list(F.when(labelled, F.struct("code", "label")))).alias("codes"),
         )
-        ranged = {r["variable"] for r in per_var if r["is_range"]}
-        n_rows = int(sum(r["rows"] for r in per_var))
+        .collect()
+    )
+    ranged = {r["variable"] for r in lists if r["is_range"]}
     numeric = [c for c in columns if c != key and _norm(c) in ranged]
     categorical = [c for c in columns if c != key and _norm(c) not in ranged]
-    plan = TranslationPlan(
-        table, key, categorical, numeric, n_rows, literal=literal, codebook=codebook
-    )
-    if not literal:
-        plan.listed = {r["variable"] for r in per_var}
-    if plan.copied or not literal:
+    plan = TranslationPlan(table, key, categorical, numeric, int(sum(r["rows"] for r in lists)), codebook=codebook)
+    if plan.copied:
         return plan
-    by_var: dict[str, dict[str, str]] = {}
-    for r in rows:
-        if r["label"] is not None and r["code"] != MISSING_CODE:
-            by_var.setdefault(r["variable"], {})[r["code"]] = r["label"]
-    plan.codes = {c: by_var[_norm(c)] for c in categorical if _norm(c) in by_var}
+    by_var = {r["variable"]: r["codes"] for r in lists}
+    plan.codes = {c: dict(by_var[_norm(c)]) for c in categorical if by_var.get(_norm(c))}
+    plan.joined = [c for c in categorical if _norm(c) in by_var and by_var[_norm(c)] is None]
     return plan
 
 
@@ -157,16 +147,14 @@ def _label_map(codes: dict[str, str]):
 
 
 def _join_labels(texts: DataFrame, plan: TranslationPlan, types: dict[str, T.DataType]) -> DataFrame:
-    """Replace listed codes by their labels, one left join per column that lists any.
+    """Replace codes by their labels in columns with a long code list, by one left join each.
 
     A code has one label, so rows never multiply and need no identifier.
     """
     labels = codebook_slice(plan.codebook, plan.table).where(
         F.col("label").isNotNull() & (F.col("code") != F.lit(MISSING_CODE))
     )
-    for c in plan.categorical:
-        if _norm(c) not in plan.listed:
-            continue
+    for c in plan.joined:
         own = labels.where(F.col("variable") == F.lit(_norm(c))).select(
             F.col("code").alias("_code"), F.col("label").alias("_label")
         )
@@ -190,7 +178,7 @@ def apply_translation(df: DataFrame, plan: TranslationPlan) -> DataFrame:
     # Code texts are computed in their own projection, so the label lookup
     # and its fallback read one value instead of repeating the conversion.
     texts = code_texts(df.select(ROW_ID, plan.key, *plan.categorical, *plan.numeric), plan.categorical)
-    if not plan.literal:
+    if plan.joined:
         texts = _join_labels(texts, plan, types)
     out = [F.col(ROW_ID), F.col(plan.key)]
     for c in plan.categorical:
@@ -238,7 +226,7 @@ def label_coverage(df: DataFrame, plan: TranslationPlan) -> DataFrame:
     cats = list(plan.categorical)
     if not cats:
         return spark.createDataFrame([], schema)
-    if not plan.literal:
+    if plan.joined:
         from tessera.operators.reshape import unpivot_responses
 
         long = unpivot_responses(with_row_id(df), cats, plan.key)
