@@ -121,13 +121,39 @@ def answer_shares(answers: DataFrame, demo: DataFrame, key: str = "SEQN") -> Dat
 NUTRIENTS = {"energy_kcal": "DR1IKCAL", "protein_g": "DR1IPROT", "carbohydrate_g": "DR1ICARB", "sugar_g": "DR1ISUGR"}
 
 
+def reported_foods(foods: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Each reported food once, spread by respondent."""
+    return foods.select(key, "DR1ILINE", *columns, *NUTRIENTS.values()).repartition(key).dropDuplicates([key, "DR1ILINE"])
+
+
 def dietary_intake(foods: DataFrame, demo: DataFrame, key: str = "SEQN") -> DataFrame:
     """Per respondent with a reported food: foods and nutrient totals of the day, and demographics.
 
     One shuffle by respondent serves both to drop copies of a food and to add up, so
     common foods do not matter.
     """
-    eaten = foods.select(key, "DR1ILINE", *NUTRIENTS.values()).repartition(key).dropDuplicates([key, "DR1ILINE"])
-    totals = eaten.groupBy(key).agg(F.count("*").alias("foods"), *(F.sum(c).alias(n) for n, c in NUTRIENTS.items()))
+    totals = reported_foods(foods, key).groupBy(key).agg(F.count("*").alias("foods"), *(F.sum(c).alias(n) for n, c in NUTRIENTS.items()))
     people = demo.select(key, "RIAGENDR", "RIDAGEYR", "RIDRETH1", "years").dropDuplicates([key])
     return people.join(totals, key)
+
+
+def nutrient_sources(foods: DataFrame, demo: DataFrame, names: DataFrame, key: str = "SEQN") -> DataFrame:
+    """Per cycle and food: who eats it, and its share of the population's nutrients.
+
+    Foods are first added up per respondent, in the shuffle that drops copies, and then
+    combined before the next one. A food that nearly everyone reports is no hot key.
+    """
+    code = F.col("DR1IFDCD").cast("long").alias("food_code")
+    eaten = reported_foods(foods, key, "DR1IFDCD").groupBy(key, code).agg(*(F.sum(c).alias(n) for n, c in NUTRIENTS.items()))
+    eaten = eaten.join(respondents(demo, "WTMEC2YR", "years"), key)
+    weight = F.sum("weight").cast("double")
+    sources = eaten.groupBy("years", "food_code").agg(
+        F.count("*").alias("consumers"), weight.alias("eaters"), *(F.sum(F.col("weight").cast("double") * F.col(n)).alias(n) for n in NUTRIENTS)
+    )
+    everyone = eaten.select("years", key, "weight").distinct().groupBy("years").agg(weight.alias("all_eaters"))
+    totals = sources.groupBy("years").agg(*(F.sum(n).alias(f"all_{n}") for n in NUTRIENTS))
+    named = names.groupBy(F.col("DRXFDCD").cast("long").alias("food_code")).agg(F.max("DRXFCLD").alias("food"))
+    shares = [F.try_divide(n, f"all_{n}").alias(f"{n.rsplit('_', 1)[0]}_share") for n in NUTRIENTS]
+    return sources.join(everyone, "years").join(totals, "years").join(named, "food_code", "left").select(
+        "years", "food_code", "food", "consumers", (F.col("eaters") / F.col("all_eaters")).alias("consumer_share"), *shares
+    )

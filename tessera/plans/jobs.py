@@ -169,6 +169,11 @@ def dietary_intake_by_respondent(spark: SparkSession, source_dir: str) -> DataFr
     return population.dietary_intake(_raw(spark, source_dir, "DRXIFF"), _raw(spark, source_dir, "DEMO"))
 
 
+def nutrient_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which foods supply the population's energy, protein, carbohydrate and sugar, per survey cycle."""
+    return population.nutrient_sources(*(_raw(spark, source_dir, t) for t in ("DRXIFF", "DEMO", "DRXFCD")))
+
+
 def glm_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-term and per-model statistics of the Gaussian model of the ratio."""
     model, names = analysis.fit_glm(cohort_ratio(spark, source_dir))

@@ -107,3 +107,31 @@ def test_dietary_intake(spark):
     assert sorted(map(tuple, got.collect())) == [
         (1, 1.0, None, 3.0, "2001-2002", 2, 15.0, 1.0, None, 3.0), (2, 2.0, 40.0, 1.0, "2003-2004", 1, None, None, None, None),
     ]
+
+
+def test_nutrient_sources(spark, people):
+    draw = np.random.default_rng(10)
+    rows = []
+    for i in range(0, 300, 2):
+        for line in range(draw.integers(1, 6)):
+            values = [float(v) if draw.random() < 0.8 else None for v in draw.integers(0, 50, 2)]
+            rows.append((i, float(line), float(draw.choice([11, 11, 12, 13])), values[0], values[1], None, 0.0))
+    rows += [rows[0], (5000, 1.0, 12.0, 9.0, 9.0, 9.0, 9.0)]
+    foods = spark.createDataFrame(
+        rows, "SEQN long, DR1ILINE double, DR1IFDCD double, DR1IKCAL double, DR1IPROT double, DR1ICARB double, DR1ISUGR double"
+    )
+    names = spark.createDataFrame([(11, "Water"), (11, "Wine"), (12, "Bread")], "DRXFDCD long, DRXFCLD string")
+    got = {(r.years, r.food_code): r for r in population.nutrient_sources(foods, spark.createDataFrame(people, DEMO), names).collect()}
+    weights = {p[0]: (p[1], p[5]) for p in people if p[5]}
+    counted = [(*weights[r[0]], *r) for r in set(rows) if r[0] in weights]
+    assert set(got) == {(r[0], int(r[4])) for r in counted}
+    for (year, code), r in got.items():
+        of_year = [x for x in counted if x[0] == year]
+        own = [x for x in of_year if x[4] == code]
+        eaters, everyone = ({x[2]: x[1] for x in xs} for xs in (own, of_year))
+        assert (r.food, r.consumers) == ({11: "Wine", 12: "Bread"}.get(code), len(eaters))
+        assert math.isclose(r.consumer_share, sum(eaters.values()) / sum(everyone.values()))
+        for name, at in (("energy_share", 5), ("protein_share", 6)):
+            supplied = lambda xs: sum(x[1] * x[at] for x in xs if x[at] is not None)
+            assert math.isclose(r[name], supplied(own) / supplied(of_year))
+        assert r.carbohydrate_share is None and r.sugar_share is None
