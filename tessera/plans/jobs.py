@@ -16,7 +16,7 @@ from tessera.operators import analysis, audit, coverage, metadata, population, p
 from tessera.operators import manifest as manifest_ops
 from tessera.operators.profile import catalog_snapshot, detect_keys, row_counts, tables_null_profile
 from tessera.operators.translate import ROW_ID, label_coverage, plan_translation, translate_table, with_row_id
-from tessera.plans import build, ingest, translation
+from tessera.plans import build, export, ingest, translation
 from tessera.sources import fetches, tsv, xpt
 from tessera.sources.landed import RAW_TABLE_FILES, landed_raw_tables, read_landed
 from tessera.streaming import ingest_stream
@@ -140,6 +140,17 @@ def cohort_by_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def analyte_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank correlation of every pair of laboratory analytes."""
+    return analysis.analyte_correlations(_raw(spark, source_dir, "LABPNL"), Warehouse.fresh(spark))
+
+
+def diabetes_odds_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The population's odds of diabetes, with errors that respect the survey design."""
+    lab, demo, diabetes = (_raw(spark, source_dir, t) for t in ("LABPNL", "DEMO", "DIQ"))
+    return analysis.diabetes_odds(lab, demo, diabetes, Warehouse.fresh(spark))
+
+
 def analyte_wide_association(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each analyte's association with the albumin-creatinine ratio, adjusted for the model's covariates."""
     return analysis.analyte_wide_association(
@@ -438,6 +449,16 @@ def term_data_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return coverage.term_data_coverage(_t(spark, source_dir, "term_mappings"), _landed_and_ingested(spark, source_dir))
 
 
+def audit_numeric_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values of numeric columns in range, equal to a special code, or not explained by the codebook."""
+    return audit.audit_numeric_values(_landed_and_ingested(spark, source_dir), _codebook(spark, source_dir))
+
+
+def export_text_files(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every raw table written as tab-separated text, with rows that text cannot hold set aside."""
+    return export.export_text_files(spark, _landed_and_ingested(spark, source_dir), _wh(spark, warehouse))
+
+
 def variable_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
     """In which survey cycles each variable was collected, as what type and how completely."""
     m, x, e = _ingest_inputs(spark, source_dir)

@@ -13,10 +13,12 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
+from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +64,12 @@ def scan_metadata_tsv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def breaks_lines(df: DataFrame) -> Column:
+    """Whether a row has a text value with a tab, CR or LF, which unquoted text cannot hold."""
+    texts = [F.col(quote_ident(f.name)) for f in df.schema if isinstance(f.dataType, T.StringType)]
+    return reduce(or_, (F.coalesce(t.rlike("[\t\r\n]"), F.lit(False)) for t in texts), F.lit(False))
+
+
 def tsv_lines(df: DataFrame) -> DataFrame:
     """One ``line`` per row: fields in column order, tab-joined, NULL as empty.
 

@@ -1,6 +1,7 @@
-"""A layered store of Parquet tables: Raw, Translated, Metadata, Ontology, Analysis.
+"""A layered store of tables: Raw, Translated, Metadata, Ontology, Analysis, and Text for exports.
 
-Each table is a folder ``<root>/<layer>/<table>`` with one Parquet folder per version.
+Each table is a folder ``<root>/<layer>/<table>`` with one folder per version, in Parquet
+or, in the Text layer, as lines of text.
 Writing a table adds a version, which counts from the moment its job has committed. A
 stopped write therefore leaves the table as it was, readers keep the version that they
 began with, and a table can be written from its own rows. Earlier versions stay until
@@ -16,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-LAYERS = ("Raw", "Translated", "Metadata", "Ontology", "Analysis")
+LAYERS = ("Raw", "Translated", "Metadata", "Ontology", "Analysis", "Text")
 
 # Files that mark a version as written, or as the removal of its table.
 COMMITTED, REMOVED = "_SUCCESS", "_REMOVED"
@@ -72,10 +73,19 @@ class Warehouse:
         return self.read(layer, table)
 
     def read(self, layer: str, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.location(layer, table))
+
+    def write_text(self, lines: DataFrame, table: str) -> str:
+        """Store a single text column as lines that end in LF, and return the folder of the text."""
+        lines.write.mode("append").option("lineSep", "\n").text(self._next("Text", table))
+        return self.location("Text", table)
+
+    def location(self, layer: str, table: str) -> str:
+        """The folder that holds the current version of a table."""
         current = self._current(layer, table)
         if current is None:
             raise LookupError(f"{layer} has no table {table}")
-        return self.spark.read.parquet(current)
+        return current
 
     def remove(self, layer: str, table: str) -> None:
         """Take a table out of its layer. Like a write, this adds a version and deletes nothing."""

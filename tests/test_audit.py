@@ -71,3 +71,28 @@ def test_code_frequencies_count_repeats(spark, small):
 def test_null_profile_counts_every_column(spark):
     df = spark.createDataFrame([(1, None, float("nan")), (2, 1.0, None)], "a long, b double, c double")
     assert sorted(map(tuple, null_profile(df).collect())) == [("a", 2, 0), ("b", 2, 1), ("c", 2, 1)]
+
+
+def test_numeric_values(spark):
+    raw = {
+        "AX": spark.createDataFrame(
+            [(1, 5.0, 1.0, "5"), (1, 5.0, 1.0, "5"), (2, 777.0, 2.0, "x"), (3, 960.0, None, None), (4, -1.5, None, None), (5, 12.25, 9.0, None)],
+            "SEQN long, q double, coded double, txt string",
+        ),
+        "BX": spark.createDataFrame([(1, 3)], "SEQN long, Q int"),
+    }
+    ranged = "Range of Values"
+    codebook = spark.createDataFrame(
+        [("ax ", "Q", "0 to 960", ranged, 4), ("AX", "Q", "0 to 960", ranged, 4), ("AX", "Q", "10 to 20.5", "Teens", None), ("AX", "Q", "777 ", "Refused", 1),
+         ("AX", "Q", "777", "Declined", 2), ("AX", "Q", "999", "Unknown", 0), ("AX", "Q", ".", "Missing", 3), ("AX", "CODED", "1", "Yes", 2),
+         ("AX", "TXT", "0 to 9", ranged, 1), ("AX", "SEQN", "0 to 9", ranged, 1), ("BX", "Q", "4 to 5", ranged, 1), ("BX", "GONE", "4 to 5", ranged, 1)],
+        "TableName string, Variable string, CodeOrValue string, ValueDescription string, Count int",
+    )
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in A.audit_numeric_values(raw, codebook).collect()}
+    assert got == {
+        ("AX", "q", "0 to 960"): (ranged, 4, 4, 5.0, 960.0), ("AX", "q", "10 to 20.5"): ("Teens", None, 1, 12.25, 12.25),
+        ("AX", "q", "777"): ("Refused", 2, 1, 777.0, 777.0), ("AX", "q", "999"): ("Unknown", 0, 0, None, None),
+        ("AX", "q", "unlisted"): (None, None, 1, -1.5, -1.5),
+        ("BX", "Q", "4 to 5"): (ranged, 1, 0, None, None), ("BX", "Q", "unlisted"): (None, None, 1, 3.0, 3.0),
+    }
+    assert A.audit_numeric_values({"CX": raw["AX"]}, codebook).isEmpty()
