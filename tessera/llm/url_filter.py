@@ -9,7 +9,7 @@ of the distinct terms found are added up.
 
 Defined results for odd input: a null url or one without ``://`` has an empty host
 and path and fits no rule; null urls are allowed; repeated rows are judged one by
-one.
+one. Columns of ``pages`` that are named like a result give way to it.
 """
 
 from __future__ import annotations
@@ -98,7 +98,7 @@ def filter_urls(pages: DataFrame, url: str = "url", rules: tuple[tuple[str, str]
     """``pages`` with ``host``, ``path``, ``rule``, ``url_score`` and ``verdict``."""
     by_terms = F.when(F.col("url_score") >= BLOCK_FROM, "block").otherwise("allow")
     return (
-        score_urls(pages, url, weights)
+        score_urls(pages.drop("host", "path", "rule", "url_score", "verdict"), url, weights)
         .withColumn("host", host_of(url))
         .withColumn("path", path_of(url))
         .withColumn("_fit", fitting_rule(rules))
