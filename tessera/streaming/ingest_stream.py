@@ -112,13 +112,10 @@ def stream_tables_report(wh: Warehouse) -> DataFrame:
 def read_fetch_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read the fetch-log Parquet files of ``folder`` (matching ``file_glob``) as a stream."""
+    """Read the fetch-log Parquet files of ``folder``, which may be a pattern, as a stream."""
     r = spark.readStream.schema(FETCH_SCHEMA)
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(folder)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import ingest
+from tessera.plans import ingest, jobs
 from tessera.streaming import ingest_stream
 from tessera.warehouse import Warehouse
 from xpt_writer import write_xpt
@@ -110,6 +110,21 @@ def test_stream_equals_batch(spark):
     assert rep == {"BPQX": (2, 4), "PSAX": (2, 4), "SLQX": (1, 1)}
 
 
+def test_stream_reads_a_fetch_log_of_many_files(spark):
+    m, x, e = _inputs(spark)
+    folder = Warehouse.fresh(spark, "landed").path("_export", "tables")
+    for name, df in {"manifest": m, "xpt_files": x.repartition(3), "excluded_tables": e}.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    report = {tuple(r) for r in jobs.stream_ingest_files(spark, folder).collect()}
+    assert report == {("BPQX", 2, 4), ("PSAX", 2, 4), ("SLQX", 1, 1)}
+
+
+def test_stream_without_a_readable_file_reports_no_table(spark, warehouse):
+    m, x, e = _inputs(spark)
+    ingest_stream.apply_fetch_batch(spark, warehouse, x.where("DataURL = 'u/x'"), 0, m, e)
+    assert ingest_stream.stream_tables_report(warehouse).collect() == []
+
+
 def test_stream_restart_resumes_from_saved_progress(spark):
     m, x, e = _inputs(spark)
     full = Warehouse.fresh(spark, "full")
