@@ -4,18 +4,17 @@ Benchmark items are searched for in all passages of all documents:
 
 1. The benchmark's words are weighted by how rare they are in the corpus' passages,
    counted over all documents.
-2. A randomised singular value decomposition of weighted passages gives the latent
-   space. Tasks multiply their passages with a random matrix; the driver adds up the
-   products, whose size depends on the benchmark only.
+2. A randomised singular value decomposition of all weighted passages gives the latent
+   space. Tasks multiply their passages with a random matrix and add up the products per
+   word. The driver receives the sums, whose size depends on the benchmark only.
 3. Every passage that holds enough rare benchmark words is mapped into that space.
    Items with a near direction are its candidates.
 4. A candidate counts if the longest common subsequence of words covers nearly all of
    the item, or most of it and the item's last words, its answer, are there too. The
    second case catches paraphrases.
 
-The decomposition is fitted on a bounded sample of documents; the search covers every
-passage. A benchmark is taken in blocks of items, so no table that travels to the
-tasks outgrows a block.
+Counts, decomposition and search each cover every passage. A benchmark is taken in blocks
+of items, so no table that travels to the tasks outgrows a block.
 
 Defined results for odd input: null and empty texts leak nothing; items without text
 or with fewer than ``MIN_WORDS`` words are not searched for; repeated documents are
@@ -42,8 +41,7 @@ PASSAGE = 32
 STEP = 8
 ITEMS_AT_ONCE = 1000
 MIN_WORDS = 6
-# Documents the latent space is fitted on, and its dimensions.
-SAMPLE_DOCUMENTS = 2000
+# Dimensions of the latent space.
 DIMENSIONS = 256
 # Words that occur more often than this per passage are not searched by, unless an item has
 # fewer than RAREST others.
@@ -145,30 +143,42 @@ def random_matrix(rows: int, columns: int) -> np.ndarray:
     return np.random.default_rng(3).standard_normal((rows, columns)).astype(np.float32)
 
 
+def sums_by(names: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct names, and the sum of the rows of each."""
+    order = np.argsort(names, kind="stable")
+    found, firsts = np.unique(names[order], return_index=True)
+    return found, np.add.reduceat(rows[order], firsts)
+
+
 def gram_product(passages: np.ndarray, terms: np.ndarray, weights: np.ndarray, omega: np.ndarray) -> np.ndarray:
-    """``A.T @ (A @ omega)`` for the passages' weighted word counts ``A``."""
+    """``A.T @ (A @ omega)`` for the weighted word counts ``A`` of passages, given in ascending order."""
     total = np.zeros_like(omega)
-    names, rows = np.unique(passages, return_inverse=True)
-    order = np.argsort(rows, kind="stable")
-    rows, terms = rows[order], terms[order]
-    for first in range(0, len(names), 256):
-        a, b = np.searchsorted(rows, [first, first + 256])
-        part = np.zeros((256, len(weights)), np.float32)
-        np.add.at(part, (rows[a:b] - first, terms[a:b]), weights[terms[a:b]])
-        total += part.T @ (part @ omega)
+    telling = weights[terms] > 0
+    passages, terms = passages[telling], terms[telling]
+    weighted = weights[:, None] * omega
+    firsts = np.flatnonzero(np.diff(passages, prepend=-1))
+    ends = np.append(firsts[1:], len(terms))
+    for at in range(0, len(firsts), 1024):
+        first, end = firsts[at : at + 1024], ends[at : at + 1024]
+        words = terms[first[0] : end[-1]]
+        products = np.add.reduceat(weighted[words], first - first[0])
+        held, sums = sums_by(words, np.repeat(products, end - first, axis=0))
+        total[held] += weights[held, None] * sums
     return total
 
 
-def latent_basis(docs: DataFrame, block: Benchmark, weights: np.ndarray, text: str, key: str) -> np.ndarray:
-    """Leading right singular vectors of weighted passages, as words x dimensions.
+def latent_basis(docs: DataFrame, block: Benchmark, weights: np.ndarray, text: str) -> np.ndarray:
+    """Leading right singular vectors of all weighted passages, as words x dimensions.
 
     One pass: from ``Y = A'A R`` with a random ``R`` follows ``A'A`` approximately as
     ``Y (R'Y)^-1 Y'``, whose eigenvectors are the singular vectors.
     """
     terms, columns = block.terms, min(DIMENSIONS + 8, len(block.terms))
-    share = SAMPLE_DOCUMENTS / max(docs.count(), 1)
-    drawn = F.pmod(F.xxhash64(F.col(key), F.lit("basis")), F.lit(1 << 30)) / float(1 << 30)
-    sample = docs.where(drawn < share).select(text).repartition(8)
+    schema = "term int, product binary"
+
+    def rows_of(total: np.ndarray) -> pa.RecordBatch:
+        held = np.flatnonzero(total.any(axis=1))
+        return pa.record_batch({"term": pa.array(held, pa.int32()), "product": pa.array([total[t].tobytes() for t in held], pa.binary())})
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         omega = random_matrix(len(terms), columns)
@@ -177,14 +187,24 @@ def latent_basis(docs: DataFrame, block: Benchmark, weights: np.ndarray, text: s
             for part in by_bytes(batch, text):
                 b = read_batch(part.column(text).to_pylist(), terms)
                 total += gram_product(b.places // PASSAGE, b.terms, weights, omega)
-        yield pa.record_batch({"product": pa.array([total.tobytes()], pa.binary())})
+        yield rows_of(total)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(terms), columns))
+        for batch in batches:
+            if batch.num_rows:
+                products = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.float32).reshape(-1, columns)
+                held, sums = sums_by(batch.column(0).to_numpy(), products.astype(np.float64))
+                total[held] += sums
+        yield rows_of(total.astype(np.float32))
 
     omega = random_matrix(len(terms), columns)
     chunks = [ids for _, ids in block.chunks()]
     own = np.repeat(np.arange(len(chunks)), [len(c) for c in chunks])
     product = gram_product(own, np.concatenate(chunks), weights, omega)
-    for (part,) in sample.mapInArrow(multiply, "product binary").toLocalIterator():
-        product += np.frombuffer(part, np.float32).reshape(product.shape)
+    products = docs.select(text).mapInArrow(multiply, schema).repartition("term").mapInArrow(add_up, schema)
+    for term, row in products.toLocalIterator():
+        product[term] += np.frombuffer(row, np.float32)
     values, vectors = np.linalg.eigh((omega.T @ product).astype(np.float64))
     kept = values > values.max() * 1e-7
     half = product @ (vectors[:, kept] / np.sqrt(values[kept]))
@@ -277,12 +297,12 @@ class LatentSearch:
             yield document, self.block.ids[item], *found
 
 
-def fit_search(docs: DataFrame, block: Benchmark, text: str, key: str) -> LatentSearch:
+def fit_search(docs: DataFrame, block: Benchmark, text: str) -> LatentSearch:
     """Word weights, latent space and the items' places in it."""
     counts, passages = word_counts(docs, block, text)
     chunks = block.chunks()
     weights = word_weights(counts, passages, [ids for _, ids in chunks])
-    vectors = latent_basis(docs, block, weights, text, key) * weights[:, None]
+    vectors = latent_basis(docs, block, weights, text) * weights[:, None]
     queries = np.stack([vectors[ids].sum(axis=0) for _, ids in chunks])
     queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
     least = MIN_WEIGHT * min(float((weights[ids] ** 2).sum()) for _, ids in chunks)
@@ -334,7 +354,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     def searched(block: list[tuple[object, list[bytes]]]) -> Iterator[DataFrame]:
         long = [r for r in block if len(r[1]) >= MIN_WORDS]
         if long:
-            yield search(fit_search(rows, Benchmark(*map(list, zip(*long))), "text", "key").leaks)
+            yield search(fit_search(rows, Benchmark(*map(list, zip(*long))), "text").leaks)
         short: dict[bytes, dict[tuple[bytes, ...], list]] = {}
         for name, words in block:
             if len(words) < MIN_WORDS:

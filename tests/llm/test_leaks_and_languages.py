@@ -16,6 +16,24 @@ def test_short_items_are_found_word_for_word(spark):
         assert sorted((r.doc_id, int(r.item_id)) for r in found.collect()) == [(1, 7), (1, 8), (1, 9), (4, 7), (4, 8)]
 
 
+def test_latent_space_is_fitted_on_all_passages(spark):
+    draw = np.random.default_rng(5)
+    words = [b"w%d" % i for i in range(12)]
+    block = decontamination.Benchmark([1], [words])
+    weights = draw.uniform(1, 2, 12).astype(np.float32)
+    counts = draw.poisson(np.arange(12) / 12, (4000, 12))
+    texts = [(" ".join(f"w{t}" for t in np.repeat(np.arange(12), row)),) for row in counts]
+    basis = decontamination.latent_basis(spark.createDataFrame(texts, "text string").repartition(3), block, weights, "text")
+    gram = np.outer(weights, weights).astype(np.float64)
+    for part in spark.createDataFrame(texts, "text string").repartition(3).rdd.glom().collect():
+        b = decontamination.read_batch([r.text for r in part], block.terms)
+        rows = np.zeros((b.places.max() // decontamination.PASSAGE + 1, 12))
+        np.add.at(rows, (b.places // decontamination.PASSAGE, b.terms), weights[b.terms])
+        gram += rows.T @ rows
+    turned = basis.T @ gram @ basis
+    assert np.allclose(turned, np.diag(np.diag(turned)), atol=1e-3 * turned.max())
+
+
 def test_network_equals_a_plain_convolution():
     net = language_id.new_network(["a", "b", "c"])
     text = "Some text, long enough for two windows. " * 8
