@@ -121,9 +121,15 @@ def answer_shares(answers: DataFrame, demo: DataFrame, key: str = "SEQN") -> Dat
 NUTRIENTS = {"energy_kcal": "DR1IKCAL", "protein_g": "DR1IPROT", "carbohydrate_g": "DR1ICARB", "sugar_g": "DR1ISUGR"}
 
 
+# Reported foods per task. Tasks hold their foods in memory, and well-compressed ones would
+# otherwise be put together into ever larger tasks.
+FOODS_AT_ONCE = 200_000
+
+
 def reported_foods(foods: DataFrame, key: str, *columns: str) -> DataFrame:
-    """Each reported food once, spread by respondent."""
-    return foods.select(key, "DR1ILINE", *columns, *NUTRIENTS.values()).repartition(key).dropDuplicates([key, "DR1ILINE"])
+    """Each reported food once, spread by respondent over as many tasks as the table needs."""
+    rows = foods.select(key, "DR1ILINE", *columns, *NUTRIENTS.values())
+    return rows.repartition(foods.count() // FOODS_AT_ONCE + 1, key).dropDuplicates([key, "DR1ILINE"])
 
 
 def dietary_intake(foods: DataFrame, demo: DataFrame, key: str = "SEQN") -> DataFrame:

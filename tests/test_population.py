@@ -135,3 +135,11 @@ def test_nutrient_sources(spark, people):
             supplied = lambda xs: sum(x[1] * x[at] for x in xs if x[at] is not None)
             assert math.isclose(r[name], supplied(own) / supplied(of_year))
         assert r.carbohydrate_share is None and r.sugar_share is None
+
+
+def test_foods_are_spread_over_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(population, "FOODS_AT_ONCE", 10)
+    for n in (5, 95, 400):
+        foods = spark.range(n).selectExpr("id AS SEQN", "1.0D AS DR1ILINE", *(f"1.0D AS {c}" for c in population.NUTRIENTS.values()))
+        spread = population.reported_foods(foods, "SEQN")
+        assert spread.rdd.getNumPartitions() == n // 10 + 1 and spread.count() == n
